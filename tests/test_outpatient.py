@@ -1,0 +1,19 @@
+from wardlens.plans import outpatient as op
+from wardlens.sources import Tables
+
+from tests.oracle import assert_same, duck
+
+
+def test_opd_reg_matches_sql(spark, sf001):
+    t = Tables(spark, sf001)
+    df = op.opd_reg(t.outpatient_registrations, t.departments, t.staff)
+    assert df.columns == ["reg_date", "department", "doctor", "reg_type", "registrations", "fee_total"]
+    assert_same(df, duck(sf001), op.OPD_REG_SQL)
+
+
+def test_opd_bill_matches_sql(spark, sf001):
+    df = op.opd_bill(Tables(spark, sf001).outpatient_billing)
+    assert_same(df, duck(sf001), op.OPD_BILL_SQL)
+    rows = df.collect()
+    totals = [r.total_amount for r in rows]
+    assert totals == sorted(totals, reverse=True)
