@@ -6,12 +6,12 @@ order; that makes the first rows of a report (and so its bar charts)
 deterministic.  Spark puts NULL first ascending and last descending.
 
 ``number_rows`` gives each row its 1-based position in that order
-without a single-partition window.  The sorted rows are checkpointed to
-the session's reliable checkpoint folder, which fixes the range
-partitioning (its bounds are sampled) and cuts the lineage.  Each row
-then gets its index inside its partition, and per-partition row counts,
-one small row per partition, are turned into offsets and broadcast
-back.  The broadcast holds one row per partition, so its size is bounded
+without a single-partition window.  The sorted rows are written once,
+each tagged with its partition and its index inside the partition, to a
+folder under the session's ``spark.checkpoint.dir``; that fixes the
+range partitioning (its bounds are sampled) and cuts the lineage.
+Per-partition row counts, one small row per partition, are turned into
+offsets and broadcast back.  The broadcast holds one row per partition, so its size is bounded
 by the partition count, not by the data.
 """
 
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.sources.workspace import work_dir
 from wardlens.vocabulary import SEVERITY_ORDER
 
 OrderKey = str | Column | tuple[str, str]
@@ -61,21 +62,26 @@ def number_rows(df: DataFrame, keys: Sequence[Column], name: str = "pos") -> Dat
     """Add a 1-based position ``name`` (bigint) following the sort ``keys``.
 
     Distributed: no step holds more than one partition of rows, and the
-    only broadcast is one row per partition.
+    only broadcast is one row per partition.  Runs one job that writes
+    the sorted rows, tagged with their partition and index, to a fresh
+    folder under ``spark.checkpoint.dir``.
     """
-    ordered = df.orderBy(*keys).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "positions")
     pid = F.spark_partition_id()
-    local = ordered.select(
+    tagged = df.orderBy(*keys).select(
         "*",
         pid.alias("_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_idx"),
     )
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    tagged.write.parquet(path)
+    stored = spark.read.parquet(path)
+    sizes = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
     return (
-        local.join(F.broadcast(offsets), "_pid")
+        stored.join(F.broadcast(offsets), "_pid")
         .select(*df.columns, (F.coalesce("_off", F.lit(0)) + F.col("_idx") + 1).alias(name))
     )

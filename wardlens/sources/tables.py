@@ -46,13 +46,14 @@ class Tables:
     """Lazy access to the tables under one root: ``Tables(spark, root).staff``.
 
     Hospital tables come back under their declared schema; any other name
-    is read as stored.  Reads are lazy, so touching a table costs nothing
-    until an action runs.
+    is read as stored.  Each table is opened once per instance (its file
+    listing and footers are read then); the DataFrame stays lazy.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -60,6 +61,9 @@ class Tables:
         return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in HOSPITAL_SCHEMAS:
-            return read_declared(self.spark, self.root, name)
-        return read_table(self.spark, self.root, name)
+        if name not in self._read:
+            if name in HOSPITAL_SCHEMAS:
+                self._read[name] = read_declared(self.spark, self.root, name)
+            else:
+                self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]

@@ -62,3 +62,6 @@ KPI_GROUPED_DISPLAY = frozenset(
 
 # Full-width semicolon that separates findings in an examination report.
 FINDING_SEPARATOR = "；"
+
+# Status code of a reading that cannot be assessed (no value or thresholds).
+NOT_ASSESSED = "未评估"
