@@ -18,7 +18,8 @@ from wardlens.functions import exact_mean, month_start, percent, round_half_up
 from wardlens.operators import one_per_id, report_order
 from wardlens.plans.common import department_names
 from wardlens.plans.inpatient import admission_departments
-from wardlens.sources import Tables
+from wardlens.sources import Tables, work_dir
+from wardlens.sources.sinks import write_table
 
 SUM = DecimalType(24, 2)
 
@@ -193,3 +194,8 @@ SELECT coalesce(o.department_id, i.department_id) AS department_id, coalesce(o.r
        CAST(coalesce(f, 0) + coalesce(ch, 0) AS DECIMAL(25,2)) AS total
 FROM o FULL JOIN i ON o.department_id = i.department_id AND o.rev_month = i.rev_month
 """
+
+
+def daily_operations_rollup_write_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the daily operations table, write it, and return the stored table."""
+    return write_table(daily_operations_rollup_job(spark, root), work_dir(spark, "daily_operations"))
