@@ -140,3 +140,15 @@ def line_registration_trend_job(spark, root: str) -> DataFrame:
     """Line points of the registration report: registrations per row, newest date first."""
     report = outpatient.opd_reg_job(spark, root)
     return line_series(report, outpatient.OPD_REG_ORDER, "reg_date", "registrations")
+
+
+LINE_REGISTRATION_TREND_SQL = """
+WITH r AS (SELECT DISTINCT id, reg_date, department_id, doctor_id, reg_type, reg_fee FROM outpatient_registrations),
+g AS (SELECT r.reg_date, d.dept_name AS department, s.name AS doctor, r.reg_type, count(*) AS registrations,
+             CAST(sum(r.reg_fee) AS DECIMAL(24,2)) AS fee_total
+      FROM r JOIN departments d ON r.department_id = d.id JOIN staff s ON r.doctor_id = s.id GROUP BY 1, 2, 3, 4)
+SELECT row_number() OVER (ORDER BY reg_date DESC NULLS LAST, department NULLS FIRST, doctor NULLS FIRST,
+                          reg_type NULLS FIRST, registrations NULLS FIRST, fee_total NULLS FIRST) AS pos,
+       strftime(reg_date, '%Y-%m-%d') AS label, CAST(registrations AS DOUBLE) AS value
+FROM g
+"""

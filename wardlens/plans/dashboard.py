@@ -71,3 +71,6 @@ def kpi_board(cards: Mapping[str, Callable[[], DataFrame]], spark: SparkSession)
 
 def kpi_active_staff_job(spark: SparkSession, root: str) -> DataFrame:
     return kpi_active_staff(Tables(spark, root).staff)
+
+
+KPI_ACTIVE_STAFF_SQL = "SELECT count(*) FILTER (WHERE is_active = 1) AS value FROM staff"

@@ -230,3 +230,50 @@ def frequent_drug_sets_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_medicines_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_medicines(Tables(spark, root).prescription_items)
+
+
+# Reference SQL (DuckDB dialect) used as independent checks.
+
+KPI_MEDICINES_SQL = "SELECT count(*) AS value FROM medicines"
+
+DRUG_RX_SQL = """
+WITH l AS (SELECT DISTINCT id, prescription_id, medicine_id, quantity, amount FROM prescription_items),
+g AS (SELECT m.generic_name AS medicine, m.category, count(DISTINCT l.prescription_id) AS prescriptions,
+             sum(l.quantity) AS total_quantity, CAST(sum(l.amount) AS DECIMAL(24,2)) AS total_amount,
+             CAST(sum(l.amount) * 100 AS HUGEINT) AS s, count(l.amount) AS n
+      FROM l JOIN medicines m ON l.medicine_id = m.id GROUP BY 1, 2)
+SELECT medicine, category, prescriptions, total_quantity, total_amount,
+       CAST(sign(s) * ((2 * abs(s) + n) // nullif(2 * n, 0)) / 100 AS DECIMAL(18,2)) AS avg_amount
+FROM g
+"""
+
+TOP_DRUGS_PER_DEPARTMENT_SQL = """
+WITH l AS (SELECT DISTINCT id, registration_id, medicine_id, amount FROM prescription_items
+           WHERE medicine_id IS NOT NULL AND amount IS NOT NULL),
+r AS (SELECT DISTINCT id, department_id FROM outpatient_registrations WHERE department_id IS NOT NULL),
+g AS (SELECT r.department_id, l.medicine_id, CAST(sum(l.amount) AS DECIMAL(24,2)) AS total_amount, count(*) AS lines
+      FROM l JOIN r ON l.registration_id = r.id GROUP BY 1, 2),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY department_id ORDER BY total_amount DESC, medicine_id) AS INTEGER)
+               AS rank FROM g)
+SELECT department_id, rank, medicine_id, total_amount, lines FROM k WHERE rank <= 10
+"""
+
+BAR_TOP_DRUGS_SQL = """
+WITH l AS (SELECT DISTINCT id, prescription_id, medicine_id, quantity, amount FROM prescription_items),
+g AS (SELECT m.generic_name AS medicine, m.category, count(DISTINCT l.prescription_id) AS prescriptions,
+             sum(l.quantity) AS total_quantity, CAST(sum(l.amount) AS DECIMAL(24,2)) AS total_amount,
+             CAST(sum(l.amount) * 100 AS HUGEINT) AS s, count(l.amount) AS n
+      FROM l JOIN medicines m ON l.medicine_id = m.id GROUP BY 1, 2),
+x AS (SELECT *, CAST(sign(s) * ((2 * abs(s) + n) // nullif(2 * n, 0)) / 100 AS DECIMAL(18,2)) AS avg_amount FROM g),
+o AS (SELECT CAST(row_number() OVER (ORDER BY total_amount DESC NULLS LAST, medicine NULLS FIRST, category NULLS FIRST,
+                                     prescriptions NULLS FIRST, total_quantity NULLS FIRST, avg_amount NULLS FIRST)
+                  AS INTEGER) AS pos, medicine, total_amount FROM x)
+SELECT pos, coalesce(substr(medicine, 1, 10), 'None') AS label, coalesce(CAST(total_amount AS DOUBLE), 0) AS value
+FROM o WHERE pos <= 15
+"""
+
+APPROX_TOP_MEDICINES_SQL = """
+SELECT medicine_id, count(*) AS lines_est
+FROM (SELECT DISTINCT id, medicine_id FROM prescription_items WHERE medicine_id IS NOT NULL)
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""
