@@ -59,7 +59,7 @@ def kpi_board(cards: Mapping[str, Callable[[], DataFrame]], spark: SparkSession)
         if name in KPI_GROUPED_DISPLAY:
             display = F.format_number(F.coalesce(v, F.lit(0)).cast("long"), 0)
         else:
-            display = F.coalesce(v.cast("string"), F.lit("0"))
+            display = F.when(v.isNull() | (v == 0), F.lit("0")).otherwise(v.cast("string"))
         rows.append(card.select(*head, F.coalesce(v.cast("double"), F.lit(0.0)).alias("value"), display.alias("display")))
     board = rows[0]
     for r in rows[1:]:

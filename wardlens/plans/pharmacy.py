@@ -7,7 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType
 
 from wardlens.functions import exact_mean, percent, round_half_up, strip_white_space
 from wardlens.operators import one_per_id, report_order
@@ -90,7 +90,7 @@ def kpi_medicines(medicines: DataFrame) -> DataFrame:
     return medicines.agg(F.count(F.lit(1)).cast("bigint").alias("value"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normal form (full-width letters and digits become half-width)."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
