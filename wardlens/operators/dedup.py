@@ -1,10 +1,14 @@
 """De-duplication of exported rows.
 
 The operational exports repeat rows: a registration, charge line or
-reading may appear twice with identical values.  ``one_per_id`` keeps one
-row per key.  It is planned as a hash aggregate with a map-side partial
-step, so repeats that sit in the same file collapse before the shuffle
-and a hot key never lands whole in one task.
+reading may appear twice, and rows that share an id are whole copies.
+``one_per_id`` therefore keeps one row per key with a whole-row
+``distinct`` over the columns the caller selected: a hash aggregate
+keyed on those columns, with a map-side partial step, so repeats that
+sit in the same file collapse before the shuffle.  (Picking one row per
+key with ``dropDuplicates`` would need ``first()`` buffers, which Spark
+can only run as a sort-based aggregate.)  Pass ``copies=False`` for
+inputs whose rows with one key may differ.
 
 The outpatient bill export is a change log: every version of a bill is a
 row.  ``latest_version`` keeps, per bill, the version with the greatest
@@ -21,8 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_per_id(df: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
-    """Keep one row per key value; repeated rows with one key are copies."""
+def one_per_id(df: DataFrame, key: str | Sequence[str] = "id", copies: bool = True) -> DataFrame:
+    """Keep one row per key value.
+
+    With ``copies`` (rows sharing a key are identical, as the exports
+    promise) this is a whole-row ``distinct``; otherwise an arbitrary row
+    per key is kept.
+    """
+    if copies:
+        return df.distinct()
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 
