@@ -2,7 +2,7 @@
 
 ``daily_operations`` holds two grains: one row per day and department
 and one hospital-wide row per day with a NULL department.  The cards
-sum both grains by default, as the dashboard always has; pass
+sum both grains by default, which is how the dashboard cards are defined; pass
 ``hospital_only=True`` to read the hospital-wide row alone.
 """
 
