@@ -52,6 +52,8 @@ CASES = [
     (totals.stream_registration_counts_job, totals.REGISTRATION_COUNTS_SQL),
     (totals.stream_inpatient_charges_job, totals.INPATIENT_CHARGES_SQL),
     (alerts.stream_quality_alerts_job, alerts.QUALITY_ALERTS_SQL),
+    (inpatient.inpatient_payer_mix_job, inpatient.INPATIENT_PAYER_MIX_SQL),
+    (procedures.surgery_monthly_volume_job, procedures.SURGERY_MONTHLY_VOLUME_SQL),
 ]
 
 

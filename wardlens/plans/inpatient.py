@@ -106,8 +106,10 @@ def inp_bill(charges: DataFrame) -> DataFrame:
 
 def kpi_inpatients(admissions: DataFrame, in_hospital: str = IN_HOSPITAL) -> DataFrame:
     """Card: admissions whose stored status is in hospital."""
-    adm = one_per_id(admissions.select("id", "status"))
-    return adm.agg(F.count_if(F.col("status") == in_hospital).cast("bigint").alias("value"))
+    # The status test reaches the Parquet scan; repeats of an id are
+    # copies, so filtering before de-duplication keeps the same rows.
+    adm = one_per_id(admissions.select("id", "status").where(F.col("status") == in_hospital))
+    return adm.agg(F.count(F.lit(1)).cast("bigint").alias("value"))
 
 
 def los_quantiles_approx(
@@ -244,8 +246,34 @@ def bed_turnover(discharges: DataFrame, beds: DataFrame) -> DataFrame:
     return out.select("ward_id", "stat_month", "beds", "discharges", turnover.alias("turnover"))
 
 
+def inpatient_payer_mix(discharges: DataFrame, admissions: DataFrame, departments: DataFrame) -> DataFrame:
+    """Insured share of inpatient cost per admitting department and month of discharge.
+
+    Discharge rows (repeats once) are summed per admission and month
+    before meeting the admissions, then per department name.
+    insured_pct is 100 × insurance paid / total cost, 2 places.
+    """
+    per_adm = discharges.distinct().groupBy("admission_id", month_start("discharged_at").alias("discharge_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_cost").alias("cost"),
+        F.sum(F.coalesce("insurance_pay_amount", F.lit(0))).alias("ins"),
+    )
+    g = (
+        per_adm.join(admission_departments(admissions), "admission_id")
+        .join(department_names(departments), "department_id")
+        .groupBy("department", "discharge_month")
+        .agg(F.sum("n").cast("bigint").alias("discharges"), F.sum("cost").cast(SUM).alias("total_cost"),
+             F.sum("ins").cast(SUM).alias("insurance_paid"))
+    )
+    return g.withColumn("insured_pct", percent("insurance_paid", "total_cost", 2))
+
+
 # Jobs over the tables under ``root``.
 
+def inpatient_payer_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inpatient_payer_mix(t.discharges, t.inpatient_admissions, t.departments)
+
+
 def inp_admit_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return inp_admit(t.inpatient_admissions, t.departments)
@@ -366,3 +394,16 @@ SELECT coalesce(c.admission_id, d.admission_id) AS admission_id, charges_total,
        CAST(discharge_total - charges_total AS DECIMAL(25,2)) AS difference
 FROM c FULL JOIN d ON c.admission_id = d.admission_id
 """
+
+INPATIENT_PAYER_MIX_SQL = """
+WITH x AS (SELECT DISTINCT * FROM discharges),
+a AS (SELECT DISTINCT id, department_id FROM inpatient_admissions),
+g AS (SELECT d.dept_name AS department, CAST(date_trunc('month', x.discharged_at) AS DATE) AS discharge_month,
+             count(*) AS discharges, CAST(sum(x.total_cost) AS DECIMAL(24,2)) AS total_cost,
+             CAST(sum(coalesce(x.insurance_pay_amount, 0)) AS DECIMAL(24,2)) AS insurance_paid
+      FROM x JOIN a ON x.admission_id = a.id JOIN departments d ON a.department_id = d.id GROUP BY 1, 2),
+y AS (SELECT g.*, CAST(insurance_paid * 100 AS HUGEINT) * 10000 AS n, CAST(total_cost * 100 AS HUGEINT) AS dd FROM g)
+SELECT department, discharge_month, discharges, total_cost, insurance_paid,
+       CAST(sign(n) * sign(dd) * ((2 * abs(n) + abs(dd)) // nullif(2 * abs(dd), 0)) / 100 AS DECIMAL(18,2)) AS insured_pct
+FROM y
+"""

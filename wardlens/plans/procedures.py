@@ -153,8 +153,31 @@ def predict_exam_abnormal(examinations: DataFrame, train_year: int = 2023, score
     return scored.select("id", vector_to_array("probability")[1].cast("double").alias("p_abnormal"))
 
 
+def surgery_monthly_volume(surgeries: DataFrame, departments: DataFrame, success: str = SURGERY_SUCCESS) -> DataFrame:
+    """Operations per department name and month: count, emergency and success shares, cost."""
+    ops = one_per_id(surgeries.select("id", "department_id", "surgery_date", "is_emergency", "outcome", "surgery_cost"))
+    per = ops.groupBy("department_id", F.trunc("surgery_date", "month").alias("surgery_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_emergency") == 1).alias("e"),
+        F.count_if(F.col("outcome") == success).alias("s"), F.sum("surgery_cost").alias("c"),
+    )
+    g = per.join(department_names(departments), "department_id").groupBy("department", "surgery_month").agg(
+        F.sum("n").cast("bigint").alias("operations"), F.sum("e").cast("bigint").alias("emergencies"),
+        F.sum("s").cast("bigint").alias("successes"), F.sum("c").cast(SUM).alias("total_cost"),
+    )
+    return g.select(
+        "department", "surgery_month", "operations", "emergencies",
+        percent("emergencies", "operations", 1).alias("emergency_pct"), "successes",
+        percent("successes", "operations", 1).alias("success_pct"), "total_cost",
+    )
+
+
 # Jobs over the tables under ``root``.
 
+def surgery_monthly_volume_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return surgery_monthly_volume(t.surgeries, t.departments)
+
+
 def surg_record_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return surg_record(t.surgeries, t.departments, t.staff)
@@ -231,3 +254,16 @@ SELECT g.exam_type, finding, exams,
        CAST(((2 * exams * 10000 + texts) // (2 * texts)) / 100 AS DECIMAL(18,2)) AS share_pct
 FROM g JOIN t ON g.exam_type IS NOT DISTINCT FROM t.exam_type
 """
+
+SURGERY_MONTHLY_VOLUME_SQL = """
+WITH s AS (SELECT DISTINCT id, department_id, surgery_date, is_emergency, outcome, surgery_cost FROM surgeries),
+g AS (SELECT d.dept_name AS department, CAST(date_trunc('month', surgery_date) AS DATE) AS surgery_month,
+             count(*) AS operations, count(*) FILTER (WHERE is_emergency = 1) AS emergencies,
+             count(*) FILTER (WHERE outcome = '成功') AS successes, CAST(sum(surgery_cost) AS DECIMAL(24,2)) AS total_cost
+      FROM s JOIN departments d ON s.department_id = d.id GROUP BY 1, 2)
+SELECT department, surgery_month, operations, emergencies,
+       CAST(((2 * emergencies * 1000 + operations) // (2 * operations)) / 10 AS DECIMAL(18,1)) AS emergency_pct,
+       successes, CAST(((2 * successes * 1000 + operations) // (2 * operations)) / 10 AS DECIMAL(18,1)) AS success_pct,
+       total_cost
+FROM g
+"""
