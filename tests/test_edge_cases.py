@@ -245,3 +245,12 @@ def test_repartitioning_changes_no_result(spark, sf001, parts):
     base = outpatient.opd_bill(t.outpatient_billing).collect()
     again = outpatient.opd_bill(t.outpatient_billing.repartition(parts)).collect()
     assert base == again
+
+
+def test_headings_and_latest_rows(spark):
+    from wardlens.operators import latest_rows, with_headings
+
+    df = spark.createDataFrame([("现金", 2, dt.date(2024, 1, 1)), ("医保", 3, dt.date(2024, 1, 2)), ("现金", 4, dt.date(2024, 1, 2))],
+                               "pay_method string, bills int, d date")
+    assert with_headings(df, "opd_bill").columns == ["支付方式", "笔数", "d"]
+    assert sorted(r.bills for r in latest_rows(df, "d").collect()) == [3, 4]

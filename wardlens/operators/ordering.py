@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.sources.workspace import work_dir
-from wardlens.vocabulary import SEVERITY_ORDER
+from wardlens.vocabulary import REPORT_HEADINGS, SEVERITY_ORDER
 
 OrderKey = str | Column | tuple[str, str]
 
@@ -85,3 +85,17 @@ def number_rows(df: DataFrame, keys: Sequence[Column], name: str = "pos") -> Dat
         stored.join(F.broadcast(offsets), "_pid")
         .select(*df.columns, (F.coalesce("_off", F.lit(0)) + F.col("_idx") + 1).alias(name))
     )
+
+
+def latest_rows(df: DataFrame, date_col: str) -> DataFrame:
+    """All rows on the greatest value of ``date_col`` (an uncorrelated scalar subquery)."""
+    return df.where(F.col(date_col) == df.select(F.max(date_col)).scalar())
+
+
+def with_headings(report: DataFrame, report_id: str) -> DataFrame:
+    """The report with its display headings as column names (unlisted columns keep theirs).
+
+    Spark SQL needs backticks around such names when it refers to them.
+    """
+    names = REPORT_HEADINGS.get(report_id, {})
+    return report.select(*[F.col(c).alias(names.get(c, c)) for c in report.columns])
