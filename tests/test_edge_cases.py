@@ -254,3 +254,20 @@ def test_headings_and_latest_rows(spark):
                                "pay_method string, bills int, d date")
     assert with_headings(df, "opd_bill").columns == ["支付方式", "笔数", "d"]
     assert sorted(r.bills for r in latest_rows(df, "d").collect()) == [3, 4]
+
+
+def test_readmission_window_is_inclusive_at_720_hours(spark):
+    end = dt.datetime(2024, 1, 30, 23, 0)
+    adm = frame(spark, "inpatient_admissions", [
+        {"id": 1, "patient_id": 5, "department_id": 1, "status": "已出院", "admitted_at": dt.datetime(2024, 1, 20)},
+        {"id": 2, "patient_id": 5, "department_id": 1, "status": "在院", "admitted_at": end + dt.timedelta(hours=720)},
+        {"id": 3, "patient_id": 6, "department_id": 1, "status": "已出院", "admitted_at": dt.datetime(2024, 1, 20)},
+        {"id": 4, "patient_id": 6, "department_id": 1, "status": "在院",
+         "admitted_at": end + dt.timedelta(hours=720, seconds=1)},
+    ])
+    dis = frame(spark, "discharges", [
+        {"admission_id": 1, "total_cost": D("1"), "discharged_at": end},
+        {"admission_id": 3, "total_cost": D("1"), "discharged_at": end},
+    ])
+    r = inpatient.readmission_30d(adm, dis, frame(spark, "departments", [{"id": 1, "dept_name": "内科"}])).first()
+    assert (r.discharged_stays, r.readmitted, r.readmit_pct) == (2, 1, D("50.0"))

@@ -27,8 +27,12 @@ def round_half_up(c, places: int, precision: int = 18) -> Column:
 
 
 def to_money(c) -> Column:
-    """Any number as a 2-place decimal, rounded half away from zero."""
-    return F.round(_col(c).cast(DecimalType(38, 10)), 2).cast(DecimalType(14, 2))
+    """Any number as a 2-place decimal, rounded half away from zero in one step.
+
+    A double is taken at its shortest decimal form (1.005 is 1.005, so it
+    becomes 1.01).
+    """
+    return _col(c).cast(DecimalType(14, 2))
 
 
 def percent(num, den, places: int) -> Column:

@@ -143,29 +143,27 @@ def readmission_30d(
 ) -> DataFrame:
     """Share of discharged stays followed by another admission of the patient within ``days``.
 
-    Later admissions are bucketed by ``days``-wide time slots; a stay's
-    window [end, end + days] touches only its own slot and the next, so
-    the probe is an equi-join on (patient, slot) plus a range test, run
-    as a semi join: a patient with many admissions is never expanded
-    into all pairs, and Spark's skew handling can split a hot patient.
+    Later admissions are bucketed by ``days``-wide blocks of calendar
+    days; a stay's window [end, end + days] touches only its own block
+    and the next, so the probe is an equi-join on (patient, block) plus a
+    range test, run as a semi join: a patient with many admissions is
+    never expanded into all pairs, and Spark's skew handling can split a
+    hot patient.
     """
-    span = days * 86400
+
+    def slot(c):
+        # Whole days since 1970-01-01, in blocks of ``days``: a window of
+        # ``days`` days from a stay's end day reaches its block and the next.
+        return F.floor(F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")) / days)
+
     s = stays(admissions, discharges).where(F.col("stay_end").isNotNull())
     probe = s.where(F.col("patient_id").isNotNull()).select(
         F.col("id").alias("stay_id"), "patient_id", "stay_end",
-        F.explode(
-            F.array(
-                F.floor(F.unix_timestamp(F.col("stay_end").cast("timestamp")) / span),
-                F.floor(F.unix_timestamp(F.col("stay_end").cast("timestamp")) / span) + 1,
-            )
-        ).alias("slot"),
+        F.explode(F.array(slot("stay_end"), slot("stay_end") + 1)).alias("slot"),
     )
     later = one_per_id(admissions.select("id", "patient_id", "admitted_at")).where(
         F.col("patient_id").isNotNull()
-    ).select(
-        F.col("id").alias("next_id"), F.col("patient_id").alias("p2"), "admitted_at",
-        F.floor(F.unix_timestamp(F.col("admitted_at").cast("timestamp")) / span).alias("slot2"),
-    )
+    ).select(F.col("id").alias("next_id"), F.col("patient_id").alias("p2"), "admitted_at", slot("admitted_at").alias("slot2"))
     cond = (
         (probe["patient_id"] == later["p2"]) & (probe["slot"] == later["slot2"])
         & (later["next_id"] != probe["stay_id"])
