@@ -190,3 +190,21 @@ SELECT department_id, reg_date, registrations, baseline_mean, baseline_sd,
        (registrations - baseline_mean) / baseline_sd AS z
 FROM w WHERE n = 28 AND baseline_sd > 0 AND abs(registrations - baseline_mean) > 3 * baseline_sd
 """
+
+FORECAST_DAILY_REGISTRATIONS_SQL = """
+WITH r AS (SELECT DISTINCT id, reg_date, department_id FROM outpatient_registrations),
+c AS (SELECT department_id, reg_date, count(*) AS c FROM r WHERE department_id IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT min(reg_date) AS lo, max(reg_date) AS hi FROM outpatient_registrations),
+g AS (SELECT d.department_id, CAST(unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS DATE) AS reg_date
+      FROM (SELECT DISTINCT department_id FROM c) d, b),
+x AS (SELECT g.department_id, g.reg_date, coalesce(c.c, 0) AS n
+      FROM g LEFT JOIN c ON g.department_id = c.department_id AND g.reg_date = c.reg_date),
+p AS (SELECT department_id, dayofweek(reg_date) AS dow, avg(n) AS mean, coalesce(stddev_samp(n), 0) AS sd,
+             count(*) AS history_days
+      FROM x, b WHERE x.reg_date > b.hi - 56 GROUP BY 1, 2),
+f AS (SELECT d.department_id, CAST(unnest(generate_series(b.hi + 1, b.hi + 28, INTERVAL 1 DAY)) AS DATE) AS forecast_date
+      FROM (SELECT DISTINCT department_id FROM c) d, b)
+SELECT f.department_id, f.forecast_date, p.mean AS registrations_forecast, greatest(p.mean - 1.96 * p.sd, 0) AS lower,
+       p.mean + 1.96 * p.sd AS upper, p.history_days
+FROM f JOIN p ON f.department_id = p.department_id AND dayofweek(f.forecast_date) = p.dow
+"""

@@ -154,3 +154,16 @@ SELECT department, stat_month, readings,
        CAST(sign(s) * ((2 * abs(s) * 10000 + n) // nullif(2 * n, 0)) / 1000000 AS DECIMAL(18,6)) AS avg_satisfaction
 FROM g
 """
+
+QUALITY_STATUS_RECHECK_SQL = """
+WITH q AS (SELECT DISTINCT * FROM quality_metrics),
+x AS (SELECT *, CASE WHEN target_value >= warning_value THEN target_value - metric_value
+                     ELSE metric_value - target_value END AS short,
+             abs(target_value - warning_value) AS gap FROM q),
+y AS (SELECT *, CASE WHEN metric_value IS NULL OR target_value IS NULL OR warning_value IS NULL THEN '未评估'
+                     WHEN short <= 0 THEN '正常' WHEN short < gap THEN '关注' WHEN short < 2 * gap THEN '预警'
+                     ELSE '超标' END AS derived_status FROM x)
+SELECT id, department_id, metric_name, stat_date, metric_value, target_value, warning_value, status AS stored_status,
+       derived_status, coalesce(status = derived_status, false) AS agrees
+FROM y
+"""
