@@ -74,3 +74,9 @@ def test_bill_table_ignores_arrival_order(spark, sf001):
     a = outpatient.billing_current(bills).collect()
     b = outpatient.billing_current(bills.orderBy(F.col("updated_at").desc()).repartition(5)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf001):
+    root = tempfile.mkdtemp(prefix="wardlens-folders-")
+    Tables(spark, sf001).quality_metrics.repartition(3).write.parquet(f"{root}/quality_metrics.parquet")
+    assert_same(alerts.stream_quality_alerts_job(spark, root), duck(sf001), alerts.QUALITY_ALERTS_SQL)

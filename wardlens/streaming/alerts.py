@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.sources import work_dir
-from wardlens.streaming.common import read_change_stream, run_available
+from wardlens.streaming.common import read_change_stream, run_available, table_stream_source
 from wardlens.vocabulary import STATUS_BREACH, STATUS_WARNING
 
 ALERT_COLUMNS = ["id", "department_id", "metric_name", "metric_value", "status", "stat_date", "recorded_at", "lateness_days"]
@@ -37,7 +37,8 @@ def start_quality_alerts(
 
 def stream_quality_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_quality_alerts")
-    run_available(start_quality_alerts(spark, root, f"{base}/alerts", f"{base}/checkpoint", files="quality_metrics.parquet"))
+    source, files = table_stream_source(spark, root, "quality_metrics")
+    run_available(start_quality_alerts(spark, source, f"{base}/alerts", f"{base}/checkpoint", files=files))
     return spark.read.parquet(f"{base}/alerts")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.operators import latest_version
 from wardlens.sources import work_dir
 from wardlens.sources.sinks import read_upserted, upsert_log
-from wardlens.streaming.common import read_change_stream, run_available
+from wardlens.streaming.common import read_change_stream, run_available, table_stream_source
 
 BILL_COLUMNS = ["registration_id", "pay_method", "total_amount", "insurance_pay", "self_pay", "status"]
 
@@ -42,7 +42,8 @@ def current_bills(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_billing_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_billing_upsert")
-    run_available(start_billing_upsert(spark, root, f"{base}/table", f"{base}/checkpoint", files="outpatient_billing.parquet"))
+    source, files = table_stream_source(spark, root, "outpatient_billing")
+    run_available(start_billing_upsert(spark, source, f"{base}/table", f"{base}/checkpoint", files=files))
     return current_bills(spark, f"{base}/table")
 
 

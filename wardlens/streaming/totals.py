@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 
 from wardlens.sources import work_dir
 from wardlens.sources.sinks import read_upserted, upsert_log
-from wardlens.streaming.common import read_change_stream, run_available
+from wardlens.streaming.common import read_change_stream, run_available, table_stream_source
 
 SUM = DecimalType(24, 2)
 
@@ -72,15 +72,15 @@ def inpatient_charges(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_registration_counts_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_registration_counts")
-    run_available(
-        start_registration_counts(spark, root, f"{base}/table", f"{base}/checkpoint", files="outpatient_registrations.parquet")
-    )
+    source, files = table_stream_source(spark, root, "outpatient_registrations")
+    run_available(start_registration_counts(spark, source, f"{base}/table", f"{base}/checkpoint", files=files))
     return registration_counts(spark, f"{base}/table")
 
 
 def stream_inpatient_charges_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_inpatient_charges")
-    run_available(start_inpatient_charges(spark, root, f"{base}/table", f"{base}/checkpoint", files="inpatient_billing.parquet"))
+    source, files = table_stream_source(spark, root, "inpatient_billing")
+    run_available(start_inpatient_charges(spark, source, f"{base}/table", f"{base}/checkpoint", files=files))
     return inpatient_charges(spark, f"{base}/table")
 
 
