@@ -11,8 +11,8 @@ each tagged with its partition and its index inside the partition, to a
 folder under the session's ``spark.checkpoint.dir``; that fixes the
 range partitioning (its bounds are sampled) and cuts the lineage.
 Per-partition row counts, one small row per partition, are turned into
-offsets and broadcast back.  The broadcast holds one row per partition, so its size is bounded
-by the partition count, not by the data.
+offsets and broadcast back.  The broadcast holds one row per partition,
+so its size is bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
