@@ -55,6 +55,7 @@ CASES = [
     (inpatient.inpatient_payer_mix_job, inpatient.INPATIENT_PAYER_MIX_SQL),
     (procedures.surgery_monthly_volume_job, procedures.SURGERY_MONTHLY_VOLUME_SQL),
     (quality.quality_status_recheck_job, quality.QUALITY_STATUS_RECHECK_SQL),
+    (inpatient.late_charge_audit_job, inpatient.LATE_CHARGE_AUDIT_SQL),
     (analytics.forecast_daily_registrations_job, analytics.FORECAST_DAILY_REGISTRATIONS_SQL),
 ]
 

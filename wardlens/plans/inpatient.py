@@ -265,8 +265,34 @@ def inpatient_payer_mix(discharges: DataFrame, admissions: DataFrame, department
     return g.withColumn("insured_pct", percent("insurance_paid", "total_cost", 2))
 
 
+def late_charge_audit(charges: DataFrame, discharges: DataFrame) -> DataFrame:
+    """Charge lines posted after their stay's discharge, per month of discharge.
+
+    A stay ends at its earliest discharge; a line is late when
+    ``charged_at`` is after that end.  Per discharge month: late lines,
+    stays with late lines, their amount and the longest lag in calendar
+    days.  Stay ends are one row per admission, so the join to the charge
+    lines is keyed by an evenly spread admission id.
+    """
+    ends = discharges.groupBy("admission_id").agg(F.min("discharged_at").alias("stay_end"))
+    lines = one_per_id(charges.select("id", "admission_id", "amount", "charged_at"))
+    late = lines.join(ends, "admission_id").where(F.col("charged_at") > F.col("stay_end"))
+    lag = F.datediff(F.to_date("charged_at"), F.to_date("stay_end"))
+    return late.groupBy(month_start("stay_end").alias("discharge_month")).agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.count_distinct("admission_id").alias("stays"),
+        F.sum("amount").cast(SUM).alias("late_amount"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+
+
 # Jobs over the tables under ``root``.
 
+def late_charge_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return late_charge_audit(t.inpatient_billing, t.discharges)
+
+
 def inpatient_payer_mix_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return inpatient_payer_mix(t.discharges, t.inpatient_admissions, t.departments)
@@ -405,3 +431,13 @@ SELECT department, discharge_month, discharges, total_cost, insurance_paid,
        CAST(sign(n) * sign(dd) * ((2 * abs(n) + abs(dd)) // nullif(2 * abs(dd), 0)) / 100 AS DECIMAL(18,2)) AS insured_pct
 FROM y
 """
+
+LATE_CHARGE_AUDIT_SQL = """
+WITH e AS (SELECT admission_id, min(discharged_at) AS stay_end FROM discharges GROUP BY 1),
+l AS (SELECT DISTINCT id, admission_id, amount, charged_at FROM inpatient_billing),
+x AS (SELECT l.*, e.stay_end FROM l JOIN e ON l.admission_id = e.admission_id WHERE l.charged_at > e.stay_end)
+SELECT CAST(date_trunc('month', stay_end) AS DATE) AS discharge_month, count(*) AS late_lines,
+       count(DISTINCT admission_id) AS stays, CAST(sum(amount) AS DECIMAL(24,2)) AS late_amount,
+       CAST(max(CAST(charged_at AS DATE) - CAST(stay_end AS DATE)) AS INTEGER) AS max_lag_days
+FROM x GROUP BY 1
+"""
