@@ -120,3 +120,22 @@ def test_forecast_covers_every_department_for_four_weeks(spark, sf001):
         per_dept[r.department_id].add(r.forecast_date)
         assert r.lower <= r.registrations_forecast <= r.upper
     assert per_dept and all(len(d) == 28 for d in per_dept.values())
+
+
+def brute_pairs(carts, min_count):
+    counts = Counter(p for b in carts for p in itertools.combinations(sorted(b), 2))
+    return {p: c for p, c in counts.items() if c >= min_count}
+
+
+@pytest.mark.parametrize("hot_baskets, min_count", [(0, 3), (2, 3), (4, 3)])
+def test_pairs_with_large_baskets_match_brute_force(spark, hot_baskets, min_count):
+    from wardlens.operators.baskets import pair_support
+
+    # Made-up baskets: many small ones, plus a few very large ones.
+    carts = [{i % 7, (i * 3) % 11 + 20, (i * 5) % 13 + 40} for i in range(300)]
+    carts += [set(range(0, 60, 1 + h)) for h in range(hot_baskets)]
+    rows = [(b, m) for b, cart in enumerate(carts) for m in cart]
+    items = spark.createDataFrame(rows, "prescription_id long, medicine_id long")
+    want = brute_pairs(carts, min_count)
+    got = {(r.item_a, r.item_b): r.baskets for r in pair_support(items, min_count, hot_size=10).collect()}
+    assert got == want

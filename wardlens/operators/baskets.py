@@ -7,8 +7,9 @@ hold both.  It prunes first: a pair can reach ``min_count`` baskets only
 if each of its medicines does, so lines of rarer medicines are dropped
 before any pairing (the Apriori property; exact, not a cap).  Pairs are
 then formed by a self-join on the prescription key and counted with a
-map-side partial aggregation.  A very large basket is a skewed join key;
-Spark's adaptive skew-join handling splits such a partition across tasks.
+map-side partial aggregation.  Very large baskets are handled apart (see
+the function), so no task forms all pairs of a huge basket while there
+are few of them.
 
 ``frequent_sets`` mines sets of every size with Spark ML's FP-growth,
 which distributes the search by item groups instead of enumerating the
@@ -27,19 +28,64 @@ def basket_items(lines: DataFrame, basket: str = "prescription_id", item: str =
     return lines.where(F.col(item).isNotNull()).select(basket, item).distinct()
 
 
-def pair_support(items: DataFrame, min_count: int, basket: str = "prescription_id", item: str = "medicine_id") -> DataFrame:
+def pair_support(
+    items: DataFrame,
+    min_count: int,
+    basket: str = "prescription_id",
+    item: str = "medicine_id",
+    hot_size: int = 1000,
+    max_broadcast_baskets: int = 100_000,
+) -> DataFrame:
     """Unordered item pairs found together in at least ``min_count`` baskets.
 
     Returns ``item_a < item_b``, ``baskets`` and ``support`` (baskets / N,
     N the number of non-empty baskets).
+
+    Baskets holding more than ``hot_size`` frequent items are hot.  Pairs
+    are formed only inside normal baskets, whose pair count is bounded by
+    ``hot_size``.  Each hot basket adds at most one to a pair's count, so
+    while there are fewer hot baskets (``h``) than ``min_count``, only
+    pairs seen in at least ``min_count - h`` normal baskets can qualify;
+    for those candidates the hot baskets holding both items are counted
+    by membership joins, without forming the pairs of a hot basket.  With
+    ``min_count`` or more hot baskets, their pairs are formed too, and
+    adaptive skew-join splitting spreads each hot basket over tasks.
     """
     n_baskets = items.select(F.count_distinct(basket)).scalar()
     frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_count)
     kept = items.join(frequent.select(item), item, "left_semi")
-    a = kept.select(F.col(basket).alias("_b"), F.col(item).alias("item_a"))
-    b = kept.select(F.col(basket).alias("_b2"), F.col(item).alias("item_b"))
-    pairs = a.join(b, (F.col("_b") == F.col("_b2")) & (F.col("item_a") < F.col("item_b")))
-    counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+    hot = kept.groupBy(basket).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_size).select(basket)
+    n_hot = hot.count()
+    if 0 < n_hot <= max_broadcast_baskets:
+        # The hot list is counted above, so its size is known to be small.
+        hot = F.broadcast(hot)
+    normal = kept.join(hot, basket, "left_anti") if n_hot else kept
+
+    def pairs_of(rows: DataFrame) -> DataFrame:
+        a = rows.select(F.col(basket).alias("_b"), F.col(item).alias("item_a"))
+        b = rows.select(F.col(basket).alias("_b2"), F.col(item).alias("item_b"))
+        return a.join(b, (F.col("_b") == F.col("_b2")) & (F.col("item_a") < F.col("item_b")))
+
+    counted = pairs_of(normal).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+    if n_hot and n_hot < min_count:
+        hot_items = kept.join(hot, basket, "left_semi")
+        candidates = counted.where(F.col("baskets") >= min_count - n_hot)
+        in_hot = (
+            candidates.select("item_a", "item_b")
+            .join(hot_items.select(F.col(item).alias("item_a"), F.col(basket).alias("_b")), "item_a")
+            .join(hot_items.select(F.col(item).alias("item_b"), F.col(basket).alias("_b")), ["item_b", "_b"])
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_h"))
+        )
+        counted = candidates.join(in_hot, ["item_a", "item_b"], "left").select(
+            "item_a", "item_b", (F.col("baskets") + F.coalesce("_h", F.lit(0))).alias("baskets")
+        )
+    elif n_hot:
+        hot_pairs = pairs_of(kept.join(hot, basket, "left_semi")).groupBy("item_a", "item_b").agg(
+            F.count(F.lit(1)).alias("_h")
+        )
+        counted = counted.join(hot_pairs, ["item_a", "item_b"], "full").select(
+            "item_a", "item_b", (F.coalesce("baskets", F.lit(0)) + F.coalesce("_h", F.lit(0))).alias("baskets")
+        )
     return counted.where(F.col("baskets") >= min_count).select(
         "item_a", "item_b", "baskets", (F.col("baskets") / n_baskets).cast("double").alias("support")
     )
