@@ -231,7 +231,7 @@ def test_findings_are_split_and_trimmed(spark):
 
 
 def test_declared_schema_adds_missing_columns(spark):
-    raw = spark.createDataFrame([(1, "内科")], "id int, dept_name string")
+    raw = spark.createDataFrame([(1, "内科")], "ID int, Dept_Name string")
     df = conform(raw, HOSPITAL_SCHEMAS["departments"])
     assert df.columns == ["id", "dept_name", "dept_code"] and df.schema["id"].dataType.typeName() == "long"
     assert df.first().dept_code is None

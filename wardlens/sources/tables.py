@@ -22,11 +22,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: cast present columns, add absent ones as NULL."""
-    present = set(df.columns)
+    """Project ``df`` onto ``schema``: cast present columns, add absent ones as NULL.
+
+    Names match without regard to case, as Spark resolves them.
+    """
+    present = {c.lower(): c for c in df.columns}
     return df.select(
         [
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
