@@ -25,7 +25,12 @@ EQUIP_STAT_ORDER = (("total_uses", "desc"),)
 
 def surg_record(surgeries: DataFrame, departments: DataFrame, staff: DataFrame) -> DataFrame:
     """One row per operation with department, surgeon and an emergency or elective label."""
-    ops = one_per_id(surgeries)
+    ops = one_per_id(
+        surgeries.select(
+            "id", "surgery_name", "surgery_type", "department_id", "surgeon_id", "anesthesia_type", "outcome",
+            "surgery_cost", "is_emergency",
+        )
+    )
     rows = ops.join(department_names(departments), "department_id").join(
         staff_names(staff, "surgeon_id", "surgeon"), "surgeon_id"
     )
@@ -105,15 +110,18 @@ def exam_abnormal_by_age(examinations: DataFrame) -> DataFrame:
 def exam_finding_frequency(examinations: DataFrame, separator: str = FINDING_SEPARATOR) -> DataFrame:
     """How often each finding phrase appears in report texts, per examination type.
 
-    Texts are split JVM-side on the separator over their whole length; a
-    finding counts once per examination however often it repeats.
+    Texts are split JVM-side on the separator over their whole length and
+    only the short (id, type, finding) triples are shuffled: their
+    ``distinct`` both removes repeated examination rows and counts a
+    finding once per examination however often it repeats, so the long
+    texts themselves never cross a shuffle.
     """
-    ex = one_per_id(examinations.select("id", "exam_type", "result_text")).where(F.col("result_text").isNotNull())
-    totals = ex.groupBy("exam_type").agg(F.count(F.lit(1)).alias("texts"))
+    ex = examinations.select("id", "exam_type", "result_text").where(F.col("result_text").isNotNull())
+    totals = ex.groupBy("exam_type").agg(F.count_distinct("id").alias("texts"))
     pieces = ex.select("id", "exam_type", F.explode(F.split("result_text", separator, -1)).alias("p"))
     findings = pieces.select("id", "exam_type", strip_white_space("p").alias("finding")).where(F.col("finding") != "")
     per = findings.distinct().groupBy("exam_type", "finding").agg(F.count(F.lit(1)).alias("exams"))
-    out = per.join(totals, "exam_type")
+    out = per.join(totals, per["exam_type"].eqNullSafe(totals["exam_type"])).drop(totals["exam_type"])
     return out.select("exam_type", "finding", "exams", percent("exams", "texts", 2).alias("share_pct"))
 
 

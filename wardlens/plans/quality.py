@@ -28,7 +28,12 @@ def qual_metric(readings: DataFrame, departments: DataFrame) -> DataFrame:
     Within a date, NULL and unlisted statuses come first, then breach,
     warning, watch and normal.  The stored status is shown as entered.
     """
-    r = one_per_id(readings)
+    r = one_per_id(
+        readings.select(
+            "id", "department_id", "metric_name", "metric_category", "metric_value", "unit", "target_value",
+            "warning_value", "status", "period_type", "stat_date",
+        )
+    )
     rows = r.join(department_names(departments), "department_id", "left")
     out = rows.select(
         "department", "metric_name", "metric_category", "metric_value", "unit", "target_value", "warning_value",
@@ -94,7 +99,11 @@ def derived_status():
 
 def quality_status_recheck(readings: DataFrame) -> DataFrame:
     """Each reading once with its stored status, the status its thresholds imply, and whether they agree."""
-    r = one_per_id(readings)
+    r = one_per_id(
+        readings.select(
+            "id", "department_id", "metric_name", "stat_date", "metric_value", "target_value", "warning_value", "status"
+        )
+    )
     d = derived_status()
     return r.select(
         "id", "department_id", "metric_name", "stat_date", "metric_value", "target_value", "warning_value",
