@@ -36,12 +36,13 @@ def test_bill_upsert_survives_restart_and_replay(spark, sf001):
     files = staged(f"{work}/staged", 5)
     for i, f in enumerate(files[: len(files) // 2]):
         os.link(f, f"{src}/{i:04d}.parquet")
-    run_available(billing.start_billing_upsert(spark, src, table, ckpt))
+    run_available(billing.start_billing_upsert(spark, src, table, ckpt, compact_every=2))
     for i, f in enumerate(files[len(files) // 2:], start=len(files) // 2):
         os.link(f, f"{src}/{i:04d}.parquet")
-    run_available(billing.start_billing_upsert(spark, src, table, ckpt))
-    run_available(billing.start_billing_upsert(spark, src, table, ckpt))
+    run_available(billing.start_billing_upsert(spark, src, table, ckpt, compact_every=2))
+    run_available(billing.start_billing_upsert(spark, src, table, ckpt, compact_every=2))
     assert_same(billing.current_bills(spark, table), duck(sf001), billing.CURRENT_BILLS_SQL)
+    assert os.listdir(f"{table}/snapshots")
 
 
 def test_running_totals_count_repeats_once_across_batches(spark, sf001):
@@ -53,7 +54,7 @@ def test_running_totals_count_repeats_once_across_batches(spark, sf001):
     os.makedirs(src)
     for i, f in enumerate(staged(f"{work}/staged", 4)):
         os.link(f, f"{src}/{i:04d}.parquet")
-    run_available(totals.start_registration_counts(spark, src, f"{work}/table", f"{work}/ckpt"))
+    run_available(totals.start_registration_counts(spark, src, f"{work}/table", f"{work}/ckpt", compact_every=3))
     assert_same(totals.registration_counts(spark, f"{work}/table"), duck(sf001), totals.REGISTRATION_COUNTS_SQL)
 
 

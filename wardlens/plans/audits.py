@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlens.plans.outpatient import billing_current, registrations_clean, unbalanced_bills
 from wardlens.schemas import HOSPITAL_SCHEMAS
 from wardlens.sources import Tables, work_dir
-from wardlens.sources.sinks import read_upserted, upsert_log, write_table
+from wardlens.sources.sinks import compact_upserted, read_upserted, upsert_log, write_table
 from wardlens.sources.tables import conform, read_table
 
 # Checked references: (table, column, target table).  Every target is
@@ -120,22 +120,23 @@ def upsert_current_bills(billing: DataFrame, path: str, batch: str) -> None:
     upsert_log(current.join(times, "id"), path, batch)
 
 
+BILL_COLUMNS = ["registration_id", "pay_method", "total_amount", "insurance_pay", "self_pay", "status"]
+
+
 def read_current_bills(spark: SparkSession, path: str) -> DataFrame:
     """The current-bill table: latest version per id, with version count and first appearance."""
-    rows = read_upserted(
-        spark, path, "id", ["updated_at"],
-        ["registration_id", "pay_method", "total_amount", "insurance_pay", "self_pay", "status"],
-    )
-    times = (
-        spark.read.parquet(path).select("id", F.explode("version_times").alias("t"))
-        .groupBy("id").agg(F.count_distinct("t").alias("versions"), F.min("t").alias("first_seen"))
-    )
-    return rows.join(times, "id").select(
-        "id", "registration_id", "pay_method", "total_amount", "insurance_pay", "self_pay", "status", "updated_at",
-        "versions", "first_seen",
+    rows = read_upserted(spark, path, "id", ["updated_at"], BILL_COLUMNS, sets=["version_times"])
+    return rows.select(
+        "id", *BILL_COLUMNS, "updated_at",
+        F.size("version_times").cast("bigint").alias("versions"), F.array_min("version_times").alias("first_seen"),
     )
 
 
+def compact_current_bills(spark: SparkSession, path: str) -> str | None:
+    """Fold the stored batches of the current-bill table into a snapshot."""
+    return compact_upserted(spark, path, "id", ["updated_at"], BILL_COLUMNS, sets=["version_times"])
+
+
 # Jobs over the tables under ``root``; outputs go to a fresh folder.
 
 def ingest_validate_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,20 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import latest_version
 from wardlens.sources import work_dir
-from wardlens.sources.sinks import read_upserted, upsert_log
+from wardlens.sources.sinks import compact_upserted, read_upserted, upsert_log
 from wardlens.streaming.common import read_change_stream, run_available, table_stream_source
 
 BILL_COLUMNS = ["registration_id", "pay_method", "total_amount", "insurance_pay", "self_pay", "status"]
 
 
 def start_billing_upsert(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 1, files: str = "*.parquet"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    files: str = "*.parquet",
+    compact_every: int = 50,
 ):
-    """Start the stream from ``source`` into the keyed table at ``table``; runs until the input is drained."""
+    """Start the stream from ``source`` into the keyed table at ``table``; runs until the input is drained.
+
+    Every ``compact_every`` batches the table is folded into a snapshot.
+    """
     changes = read_change_stream(spark, source, "outpatient_billing", max_files_per_trigger, files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_log(latest_version(batch, "id", "updated_at"), table, f"{batch_id:012d}")
+        upsert_log(latest_version(batch, "id", "updated_at"), table, f"b{batch_id:012d}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_upserted(batch.sparkSession, table, "id", ["updated_at"], BILL_COLUMNS)
 
     return (
         changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

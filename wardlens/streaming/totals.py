@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from wardlens.sources import work_dir
-from wardlens.sources.sinks import read_upserted, upsert_log
+from wardlens.sources.sinks import compact_upserted, read_upserted, upsert_log
 from wardlens.streaming.common import read_change_stream, run_available, table_stream_source
 
 SUM = DecimalType(24, 2)
 
 
-def _start_keyed(totals: DataFrame, table: str, checkpoint: str):
+def _start_keyed(totals: DataFrame, table: str, checkpoint: str, keys: list[str], compact_every: int = 50):
     def store(batch: DataFrame, batch_id: int) -> None:
-        upsert_log(batch.withColumn("_batch", F.lit(batch_id)), table, f"{batch_id:012d}")
+        upsert_log(batch.withColumn("_batch", F.lit(batch_id)), table, f"b{batch_id:012d}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_upserted(batch.sparkSession, table, keys, ["_batch"])
 
     return (
         totals.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
@@ -36,7 +38,13 @@ def _start_keyed(totals: DataFrame, table: str, checkpoint: str):
 
 
 def start_registration_counts(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 1, files: str = "*.parquet"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    files: str = "*.parquet",
+    compact_every: int = 50,
 ):
     regs = read_change_stream(spark, source, "outpatient_registrations", max_files_per_trigger, files)
     totals = (
@@ -44,7 +52,7 @@ def start_registration_counts(
         .groupBy("reg_date", "department_id")
         .agg(F.count(F.lit(1)).alias("registrations"), F.sum("reg_fee").cast(SUM).alias("fee_total"))
     )
-    return _start_keyed(totals, table, checkpoint)
+    return _start_keyed(totals, table, checkpoint, ["reg_date", "department_id"], compact_every)
 
 
 def registration_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -53,7 +61,13 @@ def registration_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_inpatient_charges(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 1, files: str = "*.parquet"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    files: str = "*.parquet",
+    compact_every: int = 50,
 ):
     lines = read_change_stream(spark, source, "inpatient_billing", max_files_per_trigger, files)
     totals = (
@@ -62,7 +76,7 @@ def start_inpatient_charges(
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(SUM).alias("total_amount"),
              F.max("charged_at").alias("last_charged_at"))
     )
-    return _start_keyed(totals, table, checkpoint)
+    return _start_keyed(totals, table, checkpoint, ["admission_id"], compact_every)
 
 
 def inpatient_charges(spark: SparkSession, table: str) -> DataFrame:
