@@ -139,3 +139,29 @@ def test_pairs_with_large_baskets_match_brute_force(spark, hot_baskets, min_coun
     want = brute_pairs(carts, min_count)
     got = {(r.item_a, r.item_b): r.baskets for r in pair_support(items, min_count, hot_size=10).collect()}
     assert got == want
+
+
+def brute_sets(carts, need):
+    want = {}
+    level = {frozenset([i]) for b in carts for i in b}
+    while level:
+        counted = {s: sum(1 for b in carts if s <= b) for s in level}
+        kept = {s: c for s, c in counted.items() if c >= need}
+        want.update(kept)
+        level = {a | b for a in kept for b in kept if len(a | b) == len(a) + 1}
+    return {tuple(sorted(s)): c for s, c in want.items()}
+
+
+@pytest.mark.parametrize("hot_baskets", [0, 2, 6])
+def test_frequent_sets_with_large_baskets_match_brute_force(spark, hot_baskets):
+    from wardlens.operators.baskets import frequent_sets
+
+    # Made-up baskets: many small ones, plus a few very large ones.
+    carts = [{i % 7, (i * 3) % 11 + 20, (i * 5) % 13 + 40} for i in range(200)]
+    carts += [set(range(0, 60, 1 + h)) | {20, 40} for h in range(hot_baskets)]
+    rows = [(b, m) for b, cart in enumerate(carts) for m in cart]
+    items = spark.createDataFrame(rows, "prescription_id long, medicine_id long")
+    share = 4 / len(carts)
+    need = math.ceil(share * len(carts))
+    got = {tuple(r.items): r.baskets for r in frequent_sets(items, share, hot_size=10).collect()}
+    assert got == brute_sets(carts, need)

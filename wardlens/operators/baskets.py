@@ -13,11 +13,14 @@ are few of them.
 
 ``frequent_sets`` mines sets of every size with Spark ML's FP-growth,
 which distributes the search by item groups instead of enumerating the
-subsets of each basket.
+subsets of each basket; very large baskets are counted apart, so no
+collected basket row exceeds a fixed size while there are few of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,18 +94,60 @@ def pair_support(
     )
 
 
-def frequent_sets(items: DataFrame, min_share: float, basket: str = "prescription_id", item: str = "medicine_id") -> DataFrame:
+def frequent_sets(
+    items: DataFrame,
+    min_share: float,
+    basket: str = "prescription_id",
+    item: str = "medicine_id",
+    hot_size: int = 1000,
+    max_broadcast_baskets: int = 100_000,
+) -> DataFrame:
     """Every item set held by at least ``min_share`` of the non-empty baskets.
 
     Returns ``items`` (ascending array), ``size``, ``baskets`` and ``support``.
+
+    Items below the threshold are dropped first (no set holding them can
+    qualify).  Baskets with more than ``hot_size`` remaining items are
+    hot and are kept out of FP-growth, whose input rows are therefore
+    bounded.  Each hot basket adds at most one to a set's count, so with
+    ``h`` hot baskets FP-growth runs over the other baskets at the
+    threshold lowered by ``h``, and the hot baskets holding each
+    candidate set are counted by membership joins.  If ``h`` is not below
+    the threshold, the hot baskets go into FP-growth too.
     """
-    carts = items.groupBy(basket).agg(F.collect_set(item).alias("items"))
-    n_baskets = carts.select(F.count(F.lit(1))).scalar()
-    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0).fit(carts)
-    sets = model.freqItemsets
+    if min_share <= 0:
+        raise ValueError("min_share must be positive: every set of every basket would qualify")
+    n_baskets = items.select(F.count_distinct(basket)).first()[0]
+    need = math.ceil(min_share * n_baskets)
+    frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= need)
+    kept = items.join(frequent.select(item), item, "left_semi")
+    hot = kept.groupBy(basket).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_size).select(basket)
+    n_hot = hot.count()
+    split = 0 < n_hot < need
+    if split and n_hot <= max_broadcast_baskets:
+        # The hot list is counted above, so its size is known to be small.
+        hot = F.broadcast(hot)
+    normal = kept.join(hot, basket, "left_anti") if split else kept
+    carts = normal.groupBy(basket).agg(F.collect_set(item).alias("items"))
+    n_carts = carts.count()
+    schema = "items array<bigint>, size int, baskets bigint, support double"
+    if n_carts == 0:
+        return items.sparkSession.createDataFrame([], schema)
+    threshold = need - n_hot if split else need
+    model = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n_carts, minConfidence=1.0).fit(carts)
+    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
+    if split:
+        hot_items = kept.join(hot, basket, "left_semi").select(basket, item)
+        members = sets.select(F.col("items").alias("_set"), F.explode("items").alias(item)).join(hot_items, item)
+        held = (
+            members.groupBy("_set", basket).agg(F.count(F.lit(1)).alias("_m"))
+            .where(F.col("_m") == F.size("_set"))
+            .groupBy("_set").agg(F.count(F.lit(1)).alias("_h"))
+        )
+        sets = sets.join(held, sets["items"] == held["_set"], "left").select(
+            "items", (F.col("baskets") + F.coalesce("_h", F.lit(0))).alias("baskets")
+        ).where(F.col("baskets") >= need)
     return sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("baskets"),
-        (F.col("freq") / n_baskets).cast("double").alias("support"),
+        "items", F.size("items").cast("int").alias("size"), F.col("baskets").cast("bigint").alias("baskets"),
+        (F.col("baskets") / F.lit(n_baskets)).cast("double").alias("support"),
     )
