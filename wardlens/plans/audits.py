@@ -12,7 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.plans.outpatient import billing_current, registrations_clean, unbalanced_bills
+from wardlens.operators import latest_version
+from wardlens.plans.outpatient import registrations_clean, unbalanced_bills
 from wardlens.schemas import HOSPITAL_SCHEMAS
 from wardlens.sources import Tables, work_dir
 from wardlens.sources.sinks import compact_upserted, read_upserted, upsert_log, write_table
@@ -109,32 +110,38 @@ def orphan_reference_audit(t: Tables, out_dir: str) -> DataFrame:
     return _union(parts)
 
 
-# Upsert table of current bills.  Each stored row keeps the set of
-# version times seen for its bill, so merging a batch twice, or batches in
-# any order, gives the same table.
+# Upsert table of current bills.  It keeps two keyed logs: the latest
+# version of each bill (``current``) and the set of (bill, version time)
+# pairs seen (``versions``), from which the version count and first
+# appearance are read.  Merging a batch twice, or batches in any order,
+# gives the same table, and no bill's history is ever gathered into one
+# row.
 
-def upsert_current_bills(billing: DataFrame, path: str, batch: str) -> None:
-    """Merge a slice of the bill change log into the keyed table at ``path``."""
-    current = billing_current(billing).drop("versions", "first_seen")
-    times = billing.groupBy("id").agg(F.collect_set("updated_at").alias("version_times"))
-    upsert_log(current.join(times, "id"), path, batch)
+BILL_COLUMNS = ["registration_id", "pay_method", "total_amount", "insurance_pay", "self_pay", "status"]
 
 
-BILL_COLUMNS = ["registration_id", "pay_method", "total_amount", "insurance_pay", "self_pay", "status"]
+def upsert_current_bills(billing: DataFrame, path: str, batch: str) -> None:
+    """Merge a slice of the bill change log into the keyed table at ``path``."""
+    base = path.rstrip("/")
+    upsert_log(latest_version(billing, "id", "updated_at", BILL_COLUMNS), f"{base}/current", batch)
+    upsert_log(billing.select("id", "updated_at").distinct(), f"{base}/versions", batch)
 
 
 def read_current_bills(spark: SparkSession, path: str) -> DataFrame:
     """The current-bill table: latest version per id, with version count and first appearance."""
-    rows = read_upserted(spark, path, "id", ["updated_at"], BILL_COLUMNS, sets=["version_times"])
-    return rows.select(
-        "id", *BILL_COLUMNS, "updated_at",
-        F.size("version_times").cast("bigint").alias("versions"), F.array_min("version_times").alias("first_seen"),
+    base = path.rstrip("/")
+    rows = read_upserted(spark, f"{base}/current", "id", ["updated_at"], BILL_COLUMNS)
+    seen = read_upserted(spark, f"{base}/versions", ["id", "updated_at"], []).groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"), F.min("updated_at").alias("first_seen")
     )
+    return rows.join(seen, "id").select("id", *BILL_COLUMNS, "updated_at", "versions", "first_seen")
 
 
 def compact_current_bills(spark: SparkSession, path: str) -> str | None:
-    """Fold the stored batches of the current-bill table into a snapshot."""
-    return compact_upserted(spark, path, "id", ["updated_at"], BILL_COLUMNS, sets=["version_times"])
+    """Fold the stored batches of the current-bill table into snapshots."""
+    base = path.rstrip("/")
+    compact_upserted(spark, f"{base}/versions", ["id", "updated_at"], [])
+    return compact_upserted(spark, f"{base}/current", "id", ["updated_at"], BILL_COLUMNS)
 
 
 # Jobs over the tables under ``root``; outputs go to a fresh folder.

@@ -10,7 +10,7 @@ order (the streams use zero-padded batch ids).  Writing a batch with a
 name already used replaces that batch alone, so replaying a batch
 (after a restart, or running a job twice) changes nothing.
 ``read_upserted`` merges: per key, the row with the greatest version
-wins, and set-valued columns are united.  The merge is idempotent and
+wins (a table with no version is a set of keys).  The merge is idempotent and
 order-free.  ``compact_upserted`` writes the merged table as a snapshot
 ``snapshots/upto=<last batch>``; readers then take the newest snapshot
 plus only the log batches after it (partition pruning skips the rest),
@@ -49,7 +49,8 @@ def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str
     return sorted(found)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every row the keyed table at ``path`` holds: the newest snapshot and the batches after it."""
     base = path.rstrip("/")
     log = spark.read.parquet(f"{base}/log")
     snapshots = _partition_values(spark, f"{base}/snapshots", "upto")
@@ -66,20 +67,20 @@ def read_upserted(
     key: str | Sequence[str],
     version: Sequence[str],
     columns: Sequence[str] | None = None,
-    sets: Sequence[str] = (),
 ) -> DataFrame:
     """The current table: per key, the stored row with the greatest ``version`` columns.
 
-    Array columns named in ``sets`` are united across all stored rows of
-    the key instead.
+    With no version and no other columns the table is a set of keys, and
+    reading it is a ``distinct``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    stored = _stored(spark, path)
-    cols = [c for c in (columns or stored.columns) if c not in keys and c not in version and c not in sets]
+    stored = stored_rows(spark, path)
+    cols = [c for c in (columns or stored.columns) if c not in keys and c not in version]
+    if not version and not cols:
+        return stored.select(*keys).distinct()
     best = F.max(F.struct(*[F.col(v) for v in version], *[F.col(c) for c in cols])).alias("_v")
-    united = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(s)))).alias(s) for s in sets]
-    merged = stored.groupBy(*keys).agg(best, *united)
-    return merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*version, *cols]], *sets)
+    merged = stored.groupBy(*keys).agg(best)
+    return merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*version, *cols]])
 
 
 def compact_upserted(
@@ -88,7 +89,6 @@ def compact_upserted(
     key: str | Sequence[str],
     version: Sequence[str],
     columns: Sequence[str] | None = None,
-    sets: Sequence[str] = (),
 ) -> str | None:
     """Write the merged table as a snapshot covering every batch so far; return its batch name."""
     base = path.rstrip("/")
@@ -99,6 +99,6 @@ def compact_upserted(
     snapshots = _partition_values(spark, f"{base}/snapshots", "upto")
     if snapshots and snapshots[-1] >= upto:
         return snapshots[-1]
-    merged = read_upserted(spark, base, key, version, columns, sets)
+    merged = read_upserted(spark, base, key, version, columns)
     merged.write.mode("overwrite").parquet(f"{base}/snapshots/upto={upto}")
     return upto
