@@ -54,3 +54,26 @@ def test_hot_keys_give_exact_results(spark):
                 inpatient.READMISSION_30D_SQL)
     plan = outpatient.opd_monthly_volume(t.outpatient_registrations)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_two_stage_top_k_equals_direct_ranking(spark):
+    from wardlens.plans.pharmacy import top_drugs_per_department
+
+    # Made-up lines: department 1 holds most medicines; amounts tie often.
+    regs = spark.createDataFrame([(r, 1 if r < 80 else 2) for r in range(100)], "id long, department_id long")
+    lines = spark.createDataFrame(
+        [(i, i % 100, (i * 7) % 300, D(str((i * 13) % 17))) for i in range(5000)],
+        "id long, registration_id long, medicine_id long, amount decimal(14,2)",
+    )
+    got = [tuple(r) for r in top_drugs_per_department(lines, regs, top=10, buckets=4).collect()]
+    totals = {}
+    for i in range(5000):
+        dept = 1 if (i % 100) < 80 else 2
+        key = (dept, (i * 7) % 300)
+        amt, n = totals.get(key, (D(0), 0))
+        totals[key] = (amt + D(str((i * 13) % 17)), n + 1)
+    want = []
+    for dept in (1, 2):
+        ranked = sorted(((-a, m, a, n) for (d, m), (a, n) in totals.items() if d == dept))[:10]
+        want += [(dept, k + 1, m, a, n) for k, (_, m, a, n) in enumerate(ranked)]
+    assert sorted(got) == sorted(want)

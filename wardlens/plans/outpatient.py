@@ -147,16 +147,19 @@ def unbalanced_bills(billing: DataFrame) -> DataFrame:
 def billing_refund_audit(billing: DataFrame, paid: str = BILL_PAID, refunded: str = BILL_REFUNDED) -> DataFrame:
     """Refunds of previously paid bills per month of the refund version.
 
-    One shuffle by bill id: the first paid time is a window over the
-    bill's own versions, and the refund version is then a per-bill
-    minimum on the same partitioning.  Identical repeated rows need no
-    removal: they change neither a minimum nor the per-bill result.
+    The first paid time of each bill is an aggregate (partial steps
+    map-side), refund versions meet it in a join keyed by bill id, and
+    the earliest qualifying refund per bill is another aggregate; no
+    step gathers a bill's whole history in one task.  Identical repeated
+    rows need no removal: they change neither a minimum nor the per-bill
+    result.
     """
     v = billing.select("id", "status", "updated_at", "total_amount")
-    first_paid = F.min(F.when(F.col("status") == paid, F.col("updated_at"))).over(Window.partitionBy("id"))
+    first_paid = v.where(F.col("status") == paid).groupBy("id").agg(F.min("updated_at").alias("first_paid"))
     refunds = (
-        v.withColumn("first_paid", first_paid)
-        .where((F.col("status") == refunded) & (F.col("updated_at") > F.col("first_paid")))
+        v.where(F.col("status") == refunded)
+        .join(first_paid, "id")
+        .where(F.col("updated_at") > F.col("first_paid"))
         .groupBy("id")
         .agg(
             F.min("updated_at").alias("refund_at"),

@@ -111,12 +111,16 @@ def medicine_name_conflicts(medicines: DataFrame) -> DataFrame:
     return g.where(F.col("id_count") >= 2)
 
 
-def top_drugs_per_department(items: DataFrame, registrations: DataFrame, top: int = 10) -> DataFrame:
+def top_drugs_per_department(items: DataFrame, registrations: DataFrame, top: int = 10, buckets: int = 32) -> DataFrame:
     """The ``top`` medicines by prescribed amount in each department of the registration.
 
     Lines are summed per (registration, medicine) before meeting the
-    registrations, and ranked after aggregating per (department,
-    medicine), so the window sees at most one row per medicine.
+    registrations, then per (department, medicine).  Ranking runs in two
+    stages so no task holds a whole department: first the ``top`` rows of
+    each (department, medicine-hash bucket), then the ``top`` of those at
+    most ``buckets`` × ``top`` rows per department.  The order (amount
+    descending, smaller medicine id first) is total, so both stages agree
+    with a single ranking.
     """
     lines = one_per_id(items.select("id", "registration_id", "medicine_id", "amount")).where(
         F.col("medicine_id").isNotNull() & F.col("amount").isNotNull()
@@ -128,9 +132,13 @@ def top_drugs_per_department(items: DataFrame, registrations: DataFrame, top: in
     per = per_reg.join(regs.where(F.col("department_id").isNotNull()), "registration_id").groupBy(
         "department_id", "medicine_id"
     ).agg(F.sum("a").cast(SUM).alias("total_amount"), F.sum("n").cast("bigint").alias("lines"))
-    w = Window.partitionBy("department_id").orderBy(F.col("total_amount").desc(), F.col("medicine_id").asc())
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
-    return ranked.select("department_id", "rank", "medicine_id", "total_amount", "lines")
+    order = [F.col("total_amount").desc(), F.col("medicine_id").asc()]
+    bucket = F.pmod(F.xxhash64("medicine_id"), F.lit(buckets))
+    first = per.withColumn("_bucket", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("department_id", "_bucket").orderBy(*order))
+    ).where(F.col("_r") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("department_id").orderBy(*order)).cast("int"))
+    return ranked.where(F.col("rank") <= top).select("department_id", "rank", "medicine_id", "total_amount", "lines")
 
 
 def co_prescribed_pairs(items: DataFrame, min_count: int = 20) -> DataFrame:
