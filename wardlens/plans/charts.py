@@ -8,7 +8,7 @@ rows: pies and lines take all rows, bars the first fifteen.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -88,19 +88,24 @@ def report_keys(report_id: str, report: DataFrame) -> list:
     return order_keys(report, primary)
 
 
-def chart_series_all(reports: Mapping[str, DataFrame]) -> DataFrame:
+def chart_series_all(reports: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> DataFrame:
     """Points of every binding whose report is given, as one DataFrame.
 
-    Columns: report_id, chart (1-based within the report), kind,
+    ``reports`` maps report ids to DataFrames or to functions building
+    them.  Columns: report_id, chart (1-based within the report), kind,
     label_field, value_field, pos, label, value.
     """
     ids = [r for r in dict.fromkeys(b[0] for b in CHART_BINDINGS) if r in reports]
+
+    def numbered(report_id: str) -> DataFrame:
+        given = reports[report_id]
+        report = given() if callable(given) else given
+        return number_rows(report, report_keys(report_id, report))
+
     # Numbering writes each report once; the reports are independent, so
-    # their jobs run side by side.
+    # they are built and written side by side.
     with ThreadPoolExecutor(max_workers=min(8, max(1, len(ids)))) as pool:
-        numbered_all = dict(
-            zip(ids, pool.map(lambda r: number_rows(reports[r], report_keys(r, reports[r])), ids))
-        )
+        numbered_all = dict(zip(ids, pool.map(numbered, ids)))
     parts = []
     for report_id in ids:
         numbered = numbered_all[report_id]

@@ -9,7 +9,7 @@ the reports and returned as a DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +30,24 @@ def export_report(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.text(path).count()
 
 
-def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write every report under ``out_dir/<report_id>`` and a manifest under ``out_dir/_manifest``."""
+def export_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame | Callable[[], DataFrame]], out_dir: str
+) -> DataFrame:
+    """Write every report under ``out_dir/<report_id>`` and a manifest under ``out_dir/_manifest``.
+
+    ``reports`` maps report ids to DataFrames or to functions building them.
+    """
     base = out_dir.rstrip("/")
-    # The reports are independent, so their jobs are submitted together
-    # and share the cluster; Spark runs jobs from several threads at once.
+
+    def export(item) -> tuple[str, list[str], int]:
+        report_id, given = item
+        df = given() if callable(given) else given
+        return report_id, list(df.columns), export_report(df, f"{base}/{report_id}")
+
+    # The reports are independent, so they are built and written side by
+    # side; Spark runs jobs from several threads at once.
     with ThreadPoolExecutor(max_workers=min(8, max(1, len(reports)))) as pool:
-        totals = list(pool.map(lambda item: export_report(item[1], f"{base}/{item[0]}"), reports.items()))
-    rows = [(rid, list(df.columns), total) for (rid, df), total in zip(reports.items(), totals)]
+        rows = list(pool.map(export, reports.items()))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{base}/_manifest")
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{base}/_manifest")
