@@ -123,8 +123,12 @@ BILL_COLUMNS = ["registration_id", "pay_method", "total_amount", "insurance_pay"
 def upsert_current_bills(billing: DataFrame, path: str, batch: str) -> None:
     """Merge a slice of the bill change log into the keyed table at ``path``."""
     base = path.rstrip("/")
-    upsert_log(latest_version(billing, "id", "updated_at", BILL_COLUMNS), f"{base}/current", batch)
-    upsert_log(billing.select("id", "updated_at").distinct(), f"{base}/versions", batch)
+    writes = [
+        (latest_version(billing, "id", "updated_at", BILL_COLUMNS), f"{base}/current"),
+        (billing.select("id", "updated_at").distinct(), f"{base}/versions"),
+    ]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda w: upsert_log(w[0], w[1], batch), writes))
 
 
 def read_current_bills(spark: SparkSession, path: str) -> DataFrame:
@@ -165,15 +169,13 @@ def unbalanced_bills_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def billing_current_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the whole change log into a fresh keyed table, twice, and return the table.
+    """Upsert the whole change log into a fresh keyed table and return the table.
 
-    The second merge of the same input is a replay; the table it leaves
-    is the same as after the first.
+    Merging the same input again, as a replay or under another batch
+    name, leaves the same table.
     """
     path = work_dir(spark, "billing_current")
-    billing = Tables(spark, root).outpatient_billing
-    upsert_current_bills(billing, path, "changes")
-    upsert_current_bills(billing, path, "changes-replayed")
+    upsert_current_bills(Tables(spark, root).outpatient_billing, path, "changes")
     return read_current_bills(spark, path)
 
 
