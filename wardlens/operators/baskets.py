@@ -31,6 +31,17 @@ def basket_items(lines: DataFrame, basket: str = "prescription_id", item: str =
     return lines.where(F.col(item).isNotNull()).select(basket, item).distinct()
 
 
+def basket_counts(items: DataFrame, frequent: DataFrame, basket: str, item: str, hot_size: int) -> tuple[int, int, int]:
+    """One pass over per-basket statistics: (baskets, baskets with more than ``hot_size``
+    frequent items, baskets with at least one frequent item)."""
+    flagged = items.join(frequent.select(item, F.lit(1).alias("_f")), item, "left")
+    per_basket = flagged.groupBy(basket).agg(F.count("_f").alias("_k"))
+    row = per_basket.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_k") > hot_size).alias("h"), F.count_if(F.col("_k") > 0).alias("f")
+    ).first()
+    return int(row["n"]), int(row["h"]), int(row["f"])
+
+
 def pair_support(
     items: DataFrame,
     min_count: int,
@@ -54,11 +65,10 @@ def pair_support(
     ``min_count`` or more hot baskets, their pairs are formed too, and
     adaptive skew-join splitting spreads each hot basket over tasks.
     """
-    n_baskets = items.select(F.count_distinct(basket)).scalar()
     frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_count)
     kept = items.join(frequent.select(item), item, "left_semi")
+    n_baskets, n_hot, _ = basket_counts(items, frequent, basket, item, hot_size)
     hot = kept.groupBy(basket).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_size).select(basket)
-    n_hot = hot.count()
     if 0 < n_hot <= max_broadcast_baskets:
         # The hot list is counted above, so its size is known to be small.
         hot = F.broadcast(hot)
@@ -121,15 +131,15 @@ def frequent_sets(
     need = math.ceil(min_share * n_baskets)
     frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= need)
     kept = items.join(frequent.select(item), item, "left_semi")
+    _, n_hot, n_filled = basket_counts(items, frequent, basket, item, hot_size)
     hot = kept.groupBy(basket).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_size).select(basket)
-    n_hot = hot.count()
     split = 0 < n_hot < need
     if split and n_hot <= max_broadcast_baskets:
         # The hot list is counted above, so its size is known to be small.
         hot = F.broadcast(hot)
     normal = kept.join(hot, basket, "left_anti") if split else kept
     carts = normal.groupBy(basket).agg(F.collect_set(item).alias("items"))
-    n_carts = carts.count()
+    n_carts = n_filled - n_hot if split else n_filled
     schema = "items array<bigint>, size int, baskets bigint, support double"
     if n_carts == 0:
         return items.sparkSession.createDataFrame([], schema)

@@ -12,7 +12,8 @@ from pyspark.sql.types import DecimalType, StringType
 from wardlens.functions import exact_mean, percent, round_half_up, strip_white_space
 from wardlens.operators import one_per_id, report_order
 from wardlens.operators.baskets import basket_items, frequent_sets, pair_support
-from wardlens.sources import Tables
+from wardlens.sources import Tables, work_dir
+from wardlens.sources.sinks import write_table
 from wardlens.vocabulary import EXPIRY_NORMAL, INSURED, NEAR_EXPIRY, SELF_PAID
 
 SUM = DecimalType(24, 2)
@@ -189,9 +190,12 @@ def purchasing_analysis(purchases: DataFrame, suppliers: DataFrame) -> DataFrame
     """Purchases per supplier: lines, distinct items, quantity, amount and share of all purchases.
 
     ``purchases`` has ``supplier_id``, ``medicine_id``, ``quantity`` and
-    ``amount``.  The grand total is a scalar subquery over the
-    per-supplier aggregate, not a single-partition window.
+    ``amount``.  The per-supplier aggregate is written once under
+    ``spark.checkpoint.dir``; the rows and the grand total (a scalar
+    subquery) both read the stored aggregate, so the purchase lines are
+    scanned once and no single-partition window is needed.
     """
+    spark = purchases.sparkSession
     per = purchases.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("medicine_id").alias("items"),
@@ -199,6 +203,7 @@ def purchasing_analysis(purchases: DataFrame, suppliers: DataFrame) -> DataFrame
         F.sum("amount").cast(SUM).alias("amount"),
         exact_mean("amount", 2).alias("avg_line_amount"),
     )
+    per = write_table(per, work_dir(spark, "purchasing_analysis"))
     grand = per.select(F.sum("amount")).scalar()
     sup = suppliers.select(F.col("id").alias("supplier_id"), F.col("supplier_name").alias("supplier"))
     out = per.join(sup, "supplier_id", "left").select(
