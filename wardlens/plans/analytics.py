@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions import month_start
 from wardlens.operators import one_per_id
-from wardlens.sources import Tables
+from wardlens.sources import Tables, work_dir
+from wardlens.sources.sinks import write_table
 
 
 def patient_visit_summary(registrations: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -67,15 +68,22 @@ def doctor_monthly_workload(
 def daily_counts(registrations: DataFrame) -> DataFrame:
     """Registrations per department and date over the whole span, 0 on days without any.
 
-    Each department's calendar is generated from its own row (no cross
-    join), from the first to the last reg_date of the table.
+    Registrations are counted once per (department, day), NULL
+    departments included since they still define the span, and the
+    counts are written under ``spark.checkpoint.dir``.  The span bounds
+    and the calendar then come from that small stored table, so the
+    registrations are read once.  Each department's calendar is generated
+    from its own row (no cross join).
     """
+    spark = registrations.sparkSession
     regs = one_per_id(registrations.select("id", "reg_date", "department_id"))
-    counts = regs.where(F.col("department_id").isNotNull()).groupBy("department_id", "reg_date").agg(
-        F.count(F.lit(1)).alias("c")
+    counted = write_table(
+        regs.groupBy("department_id", "reg_date").agg(F.count(F.lit(1)).alias("c")),
+        work_dir(spark, "daily_counts"),
     )
-    lo = registrations.select(F.min("reg_date")).scalar()
-    hi = registrations.select(F.max("reg_date")).scalar()
+    lo = counted.select(F.min("reg_date")).scalar()
+    hi = counted.select(F.max("reg_date")).scalar()
+    counts = counted.where(F.col("department_id").isNotNull())
     grid = counts.select("department_id").distinct().select("department_id", F.explode(F.sequence(lo, hi)).alias("reg_date"))
     return grid.join(counts, ["department_id", "reg_date"], "left").select(
         "department_id", "reg_date", F.coalesce("c", F.lit(0)).cast("bigint").alias("registrations")
@@ -111,7 +119,7 @@ def forecast_daily_registrations(registrations: DataFrame, horizon: int = 28, we
     as 0), with a band of ±1.96 sample standard deviations floored at 0.
     """
     c = daily_counts(registrations)
-    hi = registrations.select(F.max("reg_date")).scalar()
+    hi = c.select(F.max("reg_date")).scalar()
     recent = c.where(F.col("reg_date") > F.date_sub(hi, 7 * weeks))
     profile = recent.groupBy("department_id", F.dayofweek("reg_date").alias("dow")).agg(
         F.avg(F.col("registrations").cast("double")).alias("mean"),
