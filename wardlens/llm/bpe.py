@@ -184,22 +184,30 @@ def pair_merges(path: str) -> PairMerges:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` (doc_id, text) as (doc_id, ids array<int>, decoded string).
+    """``docs`` (doc_id, text) as (doc_id, ids).
 
     One pass over the texts without a shuffle.  ``tokenizer`` is a file that every executor can read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = pair_merges(tokenizer)
         for part in text_slices(batches):
-            ids, bounds = bpe.encode(part.column("text"))
-            decoded = [bpe.decode(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            ids, bounds = pair_merges(tokenizer).encode(part.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"]
-            )
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """``encoded`` (doc_id, ids) as (doc_id, text); null ids give an empty text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = pair_merges(tokenizer).decode
+        for batch in batches:
+            texts = [decode(np.array(ids or [], dtype=np.int64)) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, text string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -20,6 +20,7 @@ from wardlens.llm import (
     licences,
     near_duplicates,
     quality,
+    repeated_passages,
     sharding,
     token_files,
 )
@@ -49,6 +50,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses when passages of earlier documents are cut out."""
+    return repeated_passages.removal_digests(documents(spark, sf_dir))
+
+
 def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents by shard and report where each one lies."""
     out = work_dir(spark, "shards")
