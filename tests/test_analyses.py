@@ -137,7 +137,7 @@ def test_pairs_with_large_baskets_match_brute_force(spark, hot_baskets, min_coun
     rows = [(b, m) for b, cart in enumerate(carts) for m in cart]
     items = spark.createDataFrame(rows, "prescription_id long, medicine_id long")
     want = brute_pairs(carts, min_count)
-    got = {(r.item_a, r.item_b): r.baskets for r in pair_support(items, min_count, hot_size=10).collect()}
+    got = {(r.item_a, r.item_b): r.baskets for r in pair_support(items, min_count).collect()}
     assert got == want
 
 
@@ -163,5 +163,5 @@ def test_frequent_sets_with_large_baskets_match_brute_force(spark, hot_baskets):
     items = spark.createDataFrame(rows, "prescription_id long, medicine_id long")
     share = 4 / len(carts)
     need = math.ceil(share * len(carts))
-    got = {tuple(r.items): r.baskets for r in frequent_sets(items, share, hot_size=10).collect()}
+    got = {tuple(r.items): r.baskets for r in frequent_sets(items, share).collect()}
     assert got == brute_sets(carts, need)

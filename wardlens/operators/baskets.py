@@ -7,157 +7,92 @@ hold both.  It prunes first: a pair can reach ``min_count`` baskets only
 if each of its medicines does, so lines of rarer medicines are dropped
 before any pairing (the Apriori property; exact, not a cap).  Pairs are
 then formed by a self-join on the prescription key and counted with a
-map-side partial aggregation.  Very large baskets are handled apart (see
-the function), so no task forms all pairs of a huge basket while there
-are few of them.
+map-side partial aggregation.
 
 ``frequent_sets`` mines sets of every size with Spark ML's FP-growth,
 which distributes the search by item groups instead of enumerating the
-subsets of each basket; very large baskets are counted apart, so no
-collected basket row exceeds a fixed size while there are few of them.
+subsets of each basket.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Groups that the items of a basket are dealt into before pairing.
+ITEM_GROUPS = 4
+
 
 def basket_items(lines: DataFrame, basket: str = "prescription_id", item: str = "medicine_id") -> DataFrame:
     """Distinct ``(basket, item)`` pairs with a non-NULL item."""
     return lines.where(F.col(item).isNotNull()).select(basket, item).distinct()
 
 
-def basket_counts(items: DataFrame, frequent: DataFrame, basket: str, item: str, hot_size: int) -> tuple[int, int, int]:
-    """One pass over per-basket statistics: (baskets, baskets with more than ``hot_size``
-    frequent items, baskets with at least one frequent item)."""
-    flagged = items.join(frequent.select(item, F.lit(1).alias("_f")), item, "left")
-    per_basket = flagged.groupBy(basket).agg(F.count("_f").alias("_k"))
-    row = per_basket.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_k") > hot_size).alias("h"), F.count_if(F.col("_k") > 0).alias("f")
-    ).first()
-    return int(row["n"]), int(row["h"]), int(row["f"])
-
-
 def pair_support(
     items: DataFrame,
     min_count: int,
     basket: str = "prescription_id",
     item: str = "medicine_id",
-    hot_size: int = 1000,
-    max_broadcast_baskets: int = 100_000,
 ) -> DataFrame:
     """Unordered item pairs found together in at least ``min_count`` baskets.
 
     Returns ``item_a < item_b``, ``baskets`` and ``support`` (baskets / N,
     N the number of non-empty baskets).
 
-    Baskets holding more than ``hot_size`` frequent items are hot.  Pairs
-    are formed only inside normal baskets, whose pair count is bounded by
-    ``hot_size``.  Each hot basket adds at most one to a pair's count, so
-    while there are fewer hot baskets (``h``) than ``min_count``, only
-    pairs seen in at least ``min_count - h`` normal baskets can qualify;
-    for those candidates the hot baskets holding both items are counted
-    by membership joins, without forming the pairs of a hot basket.  With
-    ``min_count`` or more hot baskets, their pairs are formed too, and
-    adaptive skew-join splitting spreads each hot basket over tasks.
+    The items of every basket fall into ``ITEM_GROUPS`` groups, and pairs are
+    formed for one pair of groups at a time, so a large basket is shared by
+    several tasks.
     """
     frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_count)
     kept = items.join(frequent.select(item), item, "left_semi")
-    n_baskets, n_hot, _ = basket_counts(items, frequent, basket, item, hot_size)
-    hot = kept.groupBy(basket).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_size).select(basket)
-    if 0 < n_hot <= max_broadcast_baskets:
-        # The hot list is counted above, so its size is known to be small.
-        hot = F.broadcast(hot)
-    normal = kept.join(hot, basket, "left_anti") if n_hot else kept
-
-    def pairs_of(rows: DataFrame) -> DataFrame:
-        a = rows.select(F.col(basket).alias("_b"), F.col(item).alias("item_a"))
-        b = rows.select(F.col(basket).alias("_b2"), F.col(item).alias("item_b"))
-        return a.join(b, (F.col("_b") == F.col("_b2")) & (F.col("item_a") < F.col("item_b")))
-
-    counted = pairs_of(normal).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
-    if n_hot and n_hot < min_count:
-        hot_items = kept.join(hot, basket, "left_semi")
-        candidates = counted.where(F.col("baskets") >= min_count - n_hot)
-        in_hot = (
-            candidates.select("item_a", "item_b")
-            .join(hot_items.select(F.col(item).alias("item_a"), F.col(basket).alias("_b")), "item_a")
-            .join(hot_items.select(F.col(item).alias("item_b"), F.col(basket).alias("_b")), ["item_b", "_b"])
-            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_h"))
-        )
-        counted = candidates.join(in_hot, ["item_a", "item_b"], "left").select(
-            "item_a", "item_b", (F.col("baskets") + F.coalesce("_h", F.lit(0))).alias("baskets")
-        )
-    elif n_hot:
-        hot_pairs = pairs_of(kept.join(hot, basket, "left_semi")).groupBy("item_a", "item_b").agg(
-            F.count(F.lit(1)).alias("_h")
-        )
-        counted = counted.join(hot_pairs, ["item_a", "item_b"], "full").select(
-            "item_a", "item_b", (F.coalesce("baskets", F.lit(0)) + F.coalesce("_h", F.lit(0))).alias("baskets")
-        )
+    n_baskets = items.select(F.count_distinct(basket)).first()[0]
+    group = F.pmod(F.xxhash64(item), F.lit(ITEM_GROUPS)).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.lit(ITEM_GROUPS - 1)))
+    a = kept.select(basket, F.col(item).alias("item_a"), group.alias("_ga"), others.alias("_gb"))
+    b = kept.select(basket, F.col(item).alias("item_b"), others.alias("_ga"), group.alias("_gb"))
+    pairs = a.join(b, [basket, "_ga", "_gb"]).where("item_a < item_b")
+    counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counted.where(F.col("baskets") >= min_count).select(
         "item_a", "item_b", "baskets", (F.col("baskets") / n_baskets).cast("double").alias("support")
     )
 
 
+def least_count(share: float, total: int) -> int:
+    """The smallest whole number that is at least ``share`` of ``total``, for shares such as 0.07 or 4/202."""
+    return max(1, math.ceil(Decimal(str(share)) * total - Decimal("1e-9")))
+
+
 def frequent_sets(
     items: DataFrame,
     min_share: float,
     basket: str = "prescription_id",
     item: str = "medicine_id",
-    hot_size: int = 1000,
-    max_broadcast_baskets: int = 100_000,
 ) -> DataFrame:
     """Every item set held by at least ``min_share`` of the non-empty baskets.
 
     Returns ``items`` (ascending array), ``size``, ``baskets`` and ``support``.
 
     Items below the threshold are dropped first (no set holding them can
-    qualify).  Baskets with more than ``hot_size`` remaining items are
-    hot and are kept out of FP-growth, whose input rows are therefore
-    bounded.  Each hot basket adds at most one to a set's count, so with
-    ``h`` hot baskets FP-growth runs over the other baskets at the
-    threshold lowered by ``h``, and the hot baskets holding each
-    candidate set are counted by membership joins.  If ``h`` is not below
-    the threshold, the hot baskets go into FP-growth too.
+    qualify).  At most (mean basket size / ``min_share``) items remain, which
+    bounds the rows that FP-growth reads, whatever the number of baskets.
     """
     if min_share <= 0:
         raise ValueError("min_share must be positive: every set of every basket would qualify")
     n_baskets = items.select(F.count_distinct(basket)).first()[0]
-    need = math.ceil(min_share * n_baskets)
+    need = least_count(min_share, n_baskets)
     frequent = items.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= need)
     kept = items.join(frequent.select(item), item, "left_semi")
-    _, n_hot, n_filled = basket_counts(items, frequent, basket, item, hot_size)
-    hot = kept.groupBy(basket).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_size).select(basket)
-    split = 0 < n_hot < need
-    if split and n_hot <= max_broadcast_baskets:
-        # The hot list is counted above, so its size is known to be small.
-        hot = F.broadcast(hot)
-    normal = kept.join(hot, basket, "left_anti") if split else kept
-    carts = normal.groupBy(basket).agg(F.collect_set(item).alias("items"))
-    n_carts = n_filled - n_hot if split else n_filled
-    schema = "items array<bigint>, size int, baskets bigint, support double"
+    carts = kept.groupBy(basket).agg(F.collect_set(item).alias("items"))
+    n_carts = carts.count()
     if n_carts == 0:
+        schema = "items array<bigint>, size int, baskets bigint, support double"
         return items.sparkSession.createDataFrame([], schema)
-    threshold = need - n_hot if split else need
-    model = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n_carts, minConfidence=1.0).fit(carts)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
-    if split:
-        hot_items = kept.join(hot, basket, "left_semi").select(basket, item)
-        members = sets.select(F.col("items").alias("_set"), F.explode("items").alias(item)).join(hot_items, item)
-        held = (
-            members.groupBy("_set", basket).agg(F.count(F.lit(1)).alias("_m"))
-            .where(F.col("_m") == F.size("_set"))
-            .groupBy("_set").agg(F.count(F.lit(1)).alias("_h"))
-        )
-        sets = sets.join(held, sets["items"] == held["_set"], "left").select(
-            "items", (F.col("baskets") + F.coalesce("_h", F.lit(0))).alias("baskets")
-        ).where(F.col("baskets") >= need)
-    return sets.select(
-        "items", F.size("items").cast("int").alias("size"), F.col("baskets").cast("bigint").alias("baskets"),
-        (F.col("baskets") / F.lit(n_baskets)).cast("double").alias("support"),
+    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n_carts, minConfidence=1.0).fit(carts)
+    return model.freqItemsets.select(
+        F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
+        F.col("freq").cast("bigint").alias("baskets"), (F.col("freq") / F.lit(n_baskets)).cast("double").alias("support"),
     )
