@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import signature
 
 from wardlens.jobs import JOBS
 
@@ -22,16 +23,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="folder holding <table>.parquet for every hospital table")
     run.add_argument("--out", required=True, help="folder to write the result to")
     run.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    run.add_argument("--state", help="folder in which a streaming or upsert job keeps its table and progress between runs")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
 
+    job = JOBS[args.job]
+    if args.state and "state" not in signature(job).parameters:
+        parser.error(f"{args.job} keeps no state")
+
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"wardlens-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.root)
+    result = job(spark, args.root, **({"state": args.state} if args.state else {}))
     writer = result.write.mode("errorifexists")
     if args.format == "json":
         writer.option("ignoreNullFields", "false").json(args.out)

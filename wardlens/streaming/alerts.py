@@ -26,7 +26,7 @@ def quality_alerts(readings: DataFrame, statuses=(STATUS_BREACH, STATUS_WARNING)
 
 
 def start_quality_alerts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1, files: str = "*.parquet"
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, files: str = "*.parquet"
 ):
     readings = read_change_stream(spark, source, "quality_metrics", max_files_per_trigger, files)
     return (
@@ -35,8 +35,9 @@ def start_quality_alerts(
     )
 
 
-def stream_quality_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "stream_quality_alerts")
+def stream_quality_alerts_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Take in what is new since the last run with the same ``state`` folder (all, with a fresh one) and return the result."""
+    base = state or work_dir(spark, "stream_quality_alerts")
     source, files = table_stream_source(spark, root, "quality_metrics")
     run_available(start_quality_alerts(spark, source, f"{base}/alerts", f"{base}/checkpoint", files=files))
     return spark.read.parquet(f"{base}/alerts")

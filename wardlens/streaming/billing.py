@@ -24,7 +24,7 @@ def start_billing_upsert(
     source: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     files: str = "*.parquet",
     compact_every: int = 50,
 ):
@@ -51,8 +51,9 @@ def current_bills(spark: SparkSession, table: str) -> DataFrame:
     return read_upserted(spark, table, "id", ["updated_at"], BILL_COLUMNS).select(*cols)
 
 
-def stream_billing_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "stream_billing_upsert")
+def stream_billing_upsert_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Take in what is new since the last run with the same ``state`` folder (all, with a fresh one) and return the result."""
+    base = state or work_dir(spark, "stream_billing_upsert")
     source, files = table_stream_source(spark, root, "outpatient_billing")
     run_available(start_billing_upsert(spark, source, f"{base}/table", f"{base}/checkpoint", files=files))
     return current_bills(spark, f"{base}/table")

@@ -42,7 +42,7 @@ def start_registration_counts(
     source: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     files: str = "*.parquet",
     compact_every: int = 50,
 ):
@@ -65,7 +65,7 @@ def start_inpatient_charges(
     source: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     files: str = "*.parquet",
     compact_every: int = 50,
 ):
@@ -84,15 +84,17 @@ def inpatient_charges(spark: SparkSession, table: str) -> DataFrame:
     return rows.select("admission_id", "lines", "total_amount", "last_charged_at")
 
 
-def stream_registration_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "stream_registration_counts")
+def stream_registration_counts_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Take in what is new since the last run with the same ``state`` folder (all, with a fresh one) and return the result."""
+    base = state or work_dir(spark, "stream_registration_counts")
     source, files = table_stream_source(spark, root, "outpatient_registrations")
     run_available(start_registration_counts(spark, source, f"{base}/table", f"{base}/checkpoint", files=files))
     return registration_counts(spark, f"{base}/table")
 
 
-def stream_inpatient_charges_job(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "stream_inpatient_charges")
+def stream_inpatient_charges_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Take in what is new since the last run with the same ``state`` folder (all, with a fresh one) and return the result."""
+    base = state or work_dir(spark, "stream_inpatient_charges")
     source, files = table_stream_source(spark, root, "inpatient_billing")
     run_available(start_inpatient_charges(spark, source, f"{base}/table", f"{base}/checkpoint", files=files))
     return inpatient_charges(spark, f"{base}/table")
