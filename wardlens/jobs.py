@@ -1,10 +1,8 @@
 """Registry of the jobs that run over the hospital tables under one root folder.
 
 Each entry maps a job name to a function ``(spark, root) -> DataFrame``.
-Reports that need wards, beds, inventory, consumables, equipment usage,
-daily operations, performance or settlement tables are not listed: they
-are functions of those DataFrames (see ``wardlens.plans``) for callers
-that hold such tables.
+A job needs the tables that it reads under that root, under the names and
+columns of ``wardlens.schemas``.
 """
 
 from __future__ import annotations
@@ -13,12 +11,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import analytics, audits, charts, dashboard, finance, inpatient, outpatient, pharmacy, procedures, quality
+from wardlens.plans import analytics, audits, charts, dashboard, finance, inpatient, outpatient, patients, pharmacy, procedures, quality, reports
 from wardlens.streaming import alerts, billing, totals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
+JOBS: dict[str, Job] = reports.REPORT_JOBS | {
+    "kpi_board": reports.kpi_board_job,
+    "chart_series_all": reports.chart_series_all_job,
+    "report_json_export": reports.report_json_export_job,
+    "patient_master_index": patients.patient_master_index_job,
     "opd_reg": outpatient.opd_reg_job,
     "opd_bill": outpatient.opd_bill_job,
     "opd_monthly_volume": outpatient.opd_monthly_volume_job,

@@ -50,19 +50,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def ingest_validate(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Load every hospital table under its declared schema and account for what was read.
 
-    Writes ``out_dir/tables/<name>`` (the loaded rows) and
+    Writes ``out_dir/tables/<name>`` (the rows with a key) and
     ``out_dir/quarantine/<name>`` (rows whose key, the first declared
     column, is NULL).  Returns one row per table: rows read, distinct
-    rows and NULL-key rows, counted from the loaded copy.
+    rows and NULL-key rows, counted from both.
     """
     base = out_dir.rstrip("/")
 
     def load(name: str) -> DataFrame:
         schema = HOSPITAL_SCHEMAS[name]
-        loaded = write_table(conform(read_table(spark, root, name), schema), f"{base}/tables/{name}")
-        key = schema.fields[0].name
-        loaded.where(F.col(key).isNull()).write.parquet(f"{base}/quarantine/{name}")
-        return loaded
+        read, key = conform(read_table(spark, root, name), schema), F.col(schema.fields[0].name)
+        keyed = write_table(read.where(key.isNotNull()), f"{base}/tables/{name}")
+        return keyed.unionByName(write_table(read.where(key.isNull()), f"{base}/quarantine/{name}"))
 
     names = list(HOSPITAL_SCHEMAS)
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -168,13 +167,13 @@ def unbalanced_bills_job(spark: SparkSession, root: str) -> DataFrame:
     return write_table(unbalanced_bills(Tables(spark, root).outpatient_billing), work_dir(spark, "unbalanced_bills"))
 
 
-def billing_current_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the whole change log into a fresh keyed table and return the table.
+def billing_current_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Upsert the whole change log into the keyed table at ``state`` (a fresh one by default) and return the table.
 
     Merging the same input again, as a replay or under another batch
     name, leaves the same table.
     """
-    path = work_dir(spark, "billing_current")
+    path = state or work_dir(spark, "billing_current")
     upsert_current_bills(Tables(spark, root).outpatient_billing, path, "changes")
     return read_current_bills(spark, path)
 

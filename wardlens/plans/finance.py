@@ -85,11 +85,12 @@ def kpi_latest_surgeries(daily_operations: DataFrame, hospital_only: bool = Fals
     return _latest_day_sum(daily_operations, "surgery_count", hospital_only)
 
 
-def kpi_revenue_10k(daily_operations: DataFrame, hospital_only: bool = False) -> DataFrame:
-    """Card: all-time revenue in units of ten thousand, 1 place."""
+def kpi_revenue_10k(daily_operations: DataFrame, hospital_only: bool = False, null_if_empty: bool = False) -> DataFrame:
+    """Card: all-time revenue in units of ten thousand, 1 place; 0.0 without any row, or NULL on request."""
     rows = daily_operations.where(F.col("department_id").isNull()) if hospital_only else daily_operations
     total = F.coalesce(F.sum("total_revenue"), F.lit(Decimal(0)))
-    return rows.agg(round_half_up(total / F.lit(Decimal(10000)), 1, 24).alias("value"))
+    value = round_half_up(total / F.lit(Decimal(10000)), 1, 24)
+    return rows.agg((F.when(F.count(F.lit(1)) > 0, value) if null_if_empty else value).alias("value"))
 
 
 def daily_operations_rollup(

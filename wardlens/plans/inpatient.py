@@ -69,9 +69,9 @@ def inp_discharge(discharges: DataFrame, admissions: DataFrame, departments: Dat
     )
     out = g.select(
         "department", "discharge_condition", "discharges",
-        round_half_up(F.try_divide(F.col("los_sum").cast(DecimalType(30, 0)), F.col("los_n").cast(DecimalType(20, 0))), 1)
+        round_half_up(F.try_divide(F.col("los_sum").cast(DecimalType(20, 0)), F.col("los_n").cast(DecimalType(20, 0))), 1)
         .alias("avg_los_days"),
-        round_half_up(F.try_divide(F.col("cost_sum"), F.col("cost_n").cast(DecimalType(20, 0))), 2).alias("avg_cost"),
+        round_half_up(F.try_divide(F.col("cost_sum").cast(SUM), F.col("cost_n").cast(DecimalType(20, 0))), 2).alias("avg_cost"),
         "insurance_total",
     )
     return report_order(out, *INP_DISCHARGE_ORDER)
@@ -143,12 +143,11 @@ def readmission_30d(
 ) -> DataFrame:
     """Share of discharged stays followed by another admission of the patient within ``days``.
 
-    Later admissions are bucketed by ``days``-wide blocks of calendar
-    days; a stay's window [end, end + days] touches only its own block
-    and the next, so the probe is an equi-join on (patient, block) plus a
-    range test, run as a semi join: a patient with many admissions is
-    never expanded into all pairs, and Spark's skew handling can split a
-    hot patient.
+    Admissions fall into ``days``-wide blocks of calendar days; a stay's
+    window [end, end + days] touches its own block and the next.  In its own
+    block the latest admission decides, in the next the earliest.  Two of
+    each are kept per patient and block, since one may be the stay itself,
+    so a patient with many admissions costs no more than their number.
     """
 
     def slot(c):
@@ -159,13 +158,18 @@ def readmission_30d(
     s = stays(admissions, discharges).where(F.col("stay_end").isNotNull())
     probe = s.where(F.col("patient_id").isNotNull()).select(
         F.col("id").alias("stay_id"), "patient_id", "stay_end",
-        F.explode(F.array(slot("stay_end"), slot("stay_end") + 1)).alias("slot"),
+        F.posexplode(F.array(slot("stay_end"), slot("stay_end") + 1)).alias("ahead", "slot"),
     )
-    later = one_per_id(admissions.select("id", "patient_id", "admitted_at")).where(
-        F.col("patient_id").isNotNull()
-    ).select(F.col("id").alias("next_id"), F.col("patient_id").alias("p2"), "admitted_at", slot("admitted_at").alias("slot2"))
+    others = one_per_id(admissions.select("id", "patient_id", "admitted_at")).where(F.col("patient_id").isNotNull())
+    others = others.select(F.col("id").alias("next_id"), "patient_id", "admitted_at", slot("admitted_at").alias("slot"))
+
+    def two(ahead: int, *order) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("patient_id", "slot").orderBy(*order, "next_id"))
+        return others.withColumn("place", place).where("place <= 2").drop("place").withColumn("ahead", F.lit(ahead))
+
+    later = two(0, F.desc("admitted_at")).unionByName(two(1, F.asc("admitted_at")))
     cond = (
-        (probe["patient_id"] == later["p2"]) & (probe["slot"] == later["slot2"])
+        (probe["patient_id"] == later["patient_id"]) & (probe["slot"] == later["slot"]) & (probe["ahead"] == later["ahead"])
         & (later["next_id"] != probe["stay_id"])
         & (later["admitted_at"] >= probe["stay_end"])
         & (later["admitted_at"] <= probe["stay_end"] + F.expr(f"INTERVAL {days * 24} HOURS"))

@@ -1,4 +1,7 @@
-"""Declared schemas of the twelve hospital tables.
+"""Declared schemas of the hospital tables.
+
+``HOSPITAL_SCHEMAS`` has the twelve tables that are ingested and audited,
+``REPORT_SCHEMAS`` those that only reports and dashboard cards read.
 
 The first column of each declaration is the table's key; ``ingest``
 sets aside rows whose key is NULL.  Money, rates and scores are
@@ -86,4 +89,44 @@ HOSPITAL_SCHEMAS = {
     ),
 }
 
+REPORT_SCHEMAS = {
+    "patients": _schema(
+        ("id", LongType()), ("name", StringType()), ("gender", StringType()), ("birth_date", DateType()),
+        ("document_no", StringType()), ("phone", StringType()),
+    ),
+    "suppliers": _schema(("id", LongType()), ("supplier_name", StringType())),
+    "wards": _schema(
+        ("id", LongType()), ("ward_name", StringType()), ("ward_type", StringType()), ("bed_count", IntegerType())
+    ),
+    "beds": _schema(("ward_id", LongType()), ("status", StringType())),
+    "outpatient_diagnoses": _schema(("diagnosis_name", StringType()), ("diagnosis_type", StringType())),
+    "medicine_inventory": _schema(
+        ("medicine_id", LongType()), ("supplier_id", LongType()), ("stock_qty", IntegerType()),
+        ("retail_price", MONEY), ("expiry_date", DateType()), ("batch_no", StringType()),
+    ),
+    "consumables": _schema(
+        ("item_name", StringType()), ("category", StringType()), ("stock_qty", IntegerType()),
+        ("unit_price", MONEY), ("supplier_id", LongType()), ("is_medical_ins", IntegerType()),
+    ),
+    "equipment_usage": _schema(
+        ("equipment_name", StringType()), ("equipment_type", StringType()), ("department_id", LongType()),
+        ("usage_hours", MONEY), ("usage_count", IntegerType()), ("is_breakdown", IntegerType()),
+    ),
+    "daily_operations": _schema(
+        ("stat_date", DateType()), ("department_id", LongType()), ("outpatient_count", IntegerType()),
+        ("admission_count", IntegerType()), ("discharge_count", IntegerType()), ("surgery_count", IntegerType()),
+        ("total_revenue", MONEY), ("total_cost", MONEY), ("net_profit", MONEY), ("bed_occupancy_rate", MONEY),
+        ("patient_satisfaction", MONEY),
+    ),
+    "department_performance": _schema(
+        ("department_id", LongType()), ("stat_year", IntegerType()), ("stat_month", IntegerType()),
+        ("total_revenue", MONEY), ("revenue_target", MONEY), ("performance_score", MONEY), ("grade", StringType()),
+        ("patient_satisfaction", MONEY), ("mortality_rate", MONEY),
+    ),
+    "insurance_settlements": _schema(
+        ("insurance_type", StringType()), ("status", StringType()), ("total_cost", MONEY), ("insurance_pay", MONEY),
+        ("self_pay", MONEY), ("reimbursement_rate", MONEY),
+    ),
+}
+
 HOSPITAL_TABLES = tuple(HOSPITAL_SCHEMAS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.schemas import HOSPITAL_SCHEMAS
+from wardlens.schemas import HOSPITAL_SCHEMAS, REPORT_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a hospital table under its declared schema."""
-    return conform(read_table(spark, root, name), HOSPITAL_SCHEMAS[name])
+    return conform(read_table(spark, root, name), (HOSPITAL_SCHEMAS | REPORT_SCHEMAS)[name])
 
 
 class Tables:
@@ -65,7 +65,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._read:
-            if name in HOSPITAL_SCHEMAS:
+            if name in HOSPITAL_SCHEMAS or name in REPORT_SCHEMAS:
                 self._read[name] = read_declared(self.spark, self.root, name)
             else:
                 self._read[name] = read_table(self.spark, self.root, name)
