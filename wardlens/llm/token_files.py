@@ -50,46 +50,50 @@ HAS_CHECKSUMS = 0x80
 ENTRY = struct.Struct("<III")
 FOOTER = struct.Struct("<IBI")
 FRAME_IDS = 1 << 17
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 SEPARATOR = "\x01"
 
 
 class WordEncoder:
     """The tokenizers library's encoder, asked once per distinct word.
 
-    Holds for tokenizers whose pieces never cross ASCII white space.  The first ``CACHED_WORDS`` words stay known.
+    Holds for tokenizers whose pieces never cross ASCII white space.  Words stay known until there are
+    ``CACHED_WORDS``; with the slice that reaches this number the list is closed.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         self.library = Tokenizer.from_file(path)
         self.separator = self.library.encode(SEPARATOR, add_special_tokens=False).ids
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)  # of the known words, by their number
 
-    def ids_of(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; one call encodes them all, with a separator word between."""
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, concatenated, and the bounds of each; one call encodes them, with a separator between."""
         together = f" {SEPARATOR} ".join(words)
         ids = np.array(self.library.encode_batch_fast([together], add_special_tokens=False)[0].ids, dtype=np.uint32)
-        cuts = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else []
-        if len(cuts) == len(words) - 1:
-            return [p[i > 0 :] for i, p in enumerate(np.split(ids, cuts))]
-        each = self.library.encode_batch_fast(words, add_special_tokens=False)  # a word holds the separator
-        return [np.array(e.ids, dtype=np.uint32) for e in each]
+        cuts = np.flatnonzero(ids == self.separator[0])
+        if len(self.separator) == 1 and len(cuts) == len(words) - 1:
+            ids = np.delete(ids, cuts)
+            return ids, np.concatenate([[0], cuts - np.arange(len(cuts)), [len(ids)]])
+        each = [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]  # a word holds it
+        return np.array([i for ids in each for i in ids], dtype=np.uint32), np.concatenate([[0], np.cumsum([len(e) for e in each])])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, concatenated, and the bounds of each text."""
         words, codes, text_bounds = distinct_words(texts)
-        found = [self.known.get(w) for w in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if new:
-            for i, ids in zip(new, self.ids_of([words[i] for i in new]), strict=True):
-                found[i] = ids
-                if len(self.known) < CACHED_WORDS:
-                    self.known[words[i]] = ids.copy()
-        flat = np.concatenate(found) if found else np.empty(0, np.uint32)
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-        ids, ends = spread(flat, bounds, codes)
-        return ids, np.concatenate([[0], ends]).astype(np.int64)[text_bounds]
+        place = np.array([self.known.get(w, -1) for w in words], dtype=np.int64)
+        new, ids, bounds = np.flatnonzero(place < 0), self.ids, self.bounds
+        if len(new):
+            unknown = [words[i] for i in new]
+            more, more_bounds = self.ids_of(unknown)
+            place[new] = len(bounds) - 1 + np.arange(len(new))
+            ids, bounds = np.concatenate([ids, more]), np.concatenate([bounds, more_bounds[1:] + len(ids)])
+            if len(self.known) < CACHED_WORDS:
+                self.known.update(zip(unknown, place[new].tolist(), strict=True))
+                self.ids, self.bounds = ids, bounds
+        out, ends = spread(ids, bounds, place[codes])
+        return out, np.concatenate([[0], ends]).astype(np.int64)[text_bounds]
 
 
 @lru_cache(maxsize=2)
