@@ -51,6 +51,8 @@ ENTRY = struct.Struct("<III")
 FOOTER = struct.Struct("<IBI")
 FRAME_IDS = 1 << 17
 CACHED_WORDS = 400_000
+#: Text encoded at once; the library's results for new words take many times the room of the words.
+SLICE_BYTES = 6 << 20
 SEPARATOR = "\x01"
 
 
@@ -157,7 +159,7 @@ def write_token_files(
         writer, before, frame = None, 0, 0
         held: list[np.ndarray] = []
         in_frame = 0
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=SLICE_BYTES):
             writer = writer or FrameWriter(store.open_output_stream(f"{folder}/{name}", compression=None))
             ids, bounds = encoder.encode(rows.column("text"))
             places = []
