@@ -108,10 +108,20 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeated_passages.removal_digests(empty).count() == 0
 
 
+def test_repeated_passages_do_not_depend_on_batches(spark, docs):
+    """Batches of seven stretches cut most groups of equal ones."""
+    whole = by_id(repeated_passages.removal_digests(docs))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert by_id(repeated_passages.removal_digests(docs)) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_stretches_settled_across_boundaries(docs):
     """Leaving every stretch open must give the same bytes as comparing them in place."""
     known = docs.select("doc_id", "text")
-    stored = repeated_passages.stretch_texts(known, repeated_passages.shared_leads(repeated_passages.lead_places(known)))
+    stored = repeated_passages.stretch_texts(known, repeated_passages.lead_places(known).select("doc_id", "start"))
 
     def covered(spans):
         return {(r.doc_id, b) for r in spans.collect() for b in range(r.start, r.stop)}

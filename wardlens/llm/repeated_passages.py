@@ -9,8 +9,10 @@ Every string of ``LENGTH`` bytes has a lead, the ``LEAD`` bytes in it with
 the smallest hash.  Neighbouring strings mostly share their lead, and form a
 stretch; equal strings have equal leads wherever they are.
 
-1. The stretches' leads and places, without text, are range-partitioned by
-   sampled splitters and sorted; leads of a single document drop out.
+1. The stretches' leads, hashes and places, without text, are
+   range-partitioned by sampled splitters and sorted.  A stretch that a
+   smaller document holds whole is settled by that, and leads of a single
+   document drop out.  Of long repeated passages only the ends remain.
 2. The other stretches travel with their bytes, range-partitioned by lead
    and document.  Each partition compares whole stretches first, and sorts
    the suffixes of those that differ by multikey quicksort, eight bytes at
@@ -36,13 +38,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import text_slices
-from wardlens.sources.sinks import write_table
+from wardlens.llm.stages import store
 from wardlens.sources.workspace import work_dir
 
 LENGTH = 50
 LEAD = 16
 WORD = 8
-SLICE_BYTES = 4 << 20
+#: Text that is searched for leads at once; its working arrays, eight times as large, fit a processor's cache.
+SLICE_BYTES = 1 << 18
+#: Stretches up to this length, which are nearly all, are hashed together.
+SHORT = 128
 #: Stretches that one comparison holds; a lead with more of them is settled like one that crosses a boundary.
 HELD_STRETCHES = 100_000
 #: Ids that may be broadcast to pick the documents to cut; beyond it they are joined by a shuffle.
@@ -52,20 +57,29 @@ FACTOR, TWIST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place of ``data`` as one number that sorts like them."""
-    count = max(len(data) - WORD + 1, 0)
-    out = np.zeros(count, dtype=np.uint64)
-    for i in range(WORD):
-        out = (out << np.uint64(8)) | data[i : count + i]
-    return out
+    if len(data) < WORD:
+        return np.zeros(0, dtype=np.uint64)
+    return np.ndarray((len(data) - WORD + 1,), dtype=">u8", buffer=data, strides=(1,)).astype(np.uint64)
 
 
-def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per stretch its text's index, its lead's hash, its first string's place in the text, and its number of strings."""
+def content_hashes(data: np.ndarray, words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each piece of ``data`` that begins at ``first`` and has ``sizes`` bytes, eight or more."""
+    out = sizes.astype(np.uint64)
+    for at in range(0, min(int(sizes.max(initial=0)), SHORT), WORD):
+        mixed = (out ^ words[first + np.minimum(at, sizes - WORD)]) * FACTOR
+        out = np.where(at < sizes, mixed ^ (mixed >> np.uint64(32)), out)
+    for i in np.flatnonzero(sizes > SHORT):
+        out[i] = xxhash.xxh3_64_intdigest(data[first[i] : first[i] + sizes[i]])
+    return out.view(np.int64)
+
+
+def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per stretch its text's index, its lead's hash, its place in the text, its bytes, and their hash."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     count = len(data) - LENGTH + 1
     if count <= 0:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     words = words_at(data)
     mix = lambda z: (z ^ (z >> np.uint64(31))) * TWIST
     hashes = mix(mix(words[: len(data) - LEAD + 1] * FACTOR) + words[LEAD - WORD :])
@@ -83,7 +97,9 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     ends = np.append(first[1:], count)
     last_inside = (np.cumsum(sizes) - LENGTH + 1)[owner[first]]
     starts = np.cumsum(sizes) - sizes
-    return owner[first], least[first].view(np.int64), first - starts[owner[first]], np.minimum(ends, last_inside) - first
+    size = np.minimum(ends, last_inside) - first + LENGTH - 1
+    whole = content_hashes(data, words, first, size)
+    return owner[first], least[first].view(np.int64), first - starts[owner[first]], size, whole
 
 
 def text_bytes(part: pa.RecordBatch) -> list[bytes]:
@@ -91,34 +107,58 @@ def text_bytes(part: pa.RecordBatch) -> list[bytes]:
 
 
 def lead_places(docs: DataFrame) -> DataFrame:
-    """(lead, doc_id, start) of every stretch."""
+    """(lead, whole, doc_id, start, stop) of every stretch; ``whole`` is the hash of its bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=SLICE_BYTES):
-            owner, lead, start, _ = stretches(text_bytes(part))
-            columns = [pa.array(lead), part.column("doc_id").take(pa.array(owner)), pa.array(start, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["lead", "doc_id", "start"])
+            owner, lead, start, size, whole = stretches(text_bytes(part))
+            doc = part.column("doc_id").take(pa.array(owner))
+            columns = [pa.array(lead), pa.array(whole), doc, pa.array(start, pa.int32()), pa.array(start + size, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["lead", "whole", "doc_id", "start", "stop"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "lead bigint, whole bigint, doc_id bigint, start int, stop int")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "lead bigint, doc_id bigint, start int")
 
+def begins(*keys: np.ndarray) -> np.ndarray:
+    """True where any of the sorted ``keys`` differs from the row before."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return new
 
-def shared_leads(places: DataFrame) -> DataFrame:
-    """The ``places`` whose lead occurs in several documents; a lead cut by a batch or partition counts as shared."""
+
+def settle_whole(places: DataFrame) -> DataFrame:
+    """(doc_id, start, stop) of the stretches that a smaller document holds whole, and, without stop, of open ones.
+
+    Open are those of the others whose lead occurs in several documents.  A lead that a batch or partition cuts counts as such.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # lead, hash and first document of the stretches that the batch before ended with
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lead, doc = (batch.column(c).to_numpy() for c in ("lead", "doc_id"))
-            first = np.flatnonzero(np.concatenate([[True], lead[1:] != lead[:-1]]))
-            last = np.append(first[1:], len(lead)) - 1
-            shared = doc[first] != doc[last]
-            shared[[0, -1]] = True
-            keep = pa.array(np.repeat(shared, last - first + 1))
-            yield batch.select(["doc_id", "start"]).filter(keep)
-
-    ordered = places.repartitionByRange("lead", "doc_id").sortWithinPartitions("lead", "doc_id")
-    return ordered.mapInArrow(run, "doc_id bigint, start int")
+            lead, whole, doc = (batch.column(c).to_numpy() for c in ("lead", "whole", "doc_id"))
+            new = begins(lead, whole)
+            kind = np.cumsum(new) - 1
+            first = doc[new]
+            if last and last[:2] == (lead[0], whole[0]):
+                first[0] = last[2]
+            last = lead[-1], whole[-1], first[-1]
+            copied = doc > first[kind]
+            rest = np.flatnonzero(~copied)
+            keep = copied.copy()
+            if len(rest):
+                new = begins(lead[rest])
+                groups = np.flatnonzero(new)
+                several = np.minimum.reduceat(doc[rest], groups) != np.maximum.reduceat(doc[rest], groups)
+                keep[rest] = several[np.cumsum(new) - 1] | (lead[rest] == lead[0]) | (lead[rest] == lead[-1])
+            stop = pa.array(batch.column("stop").to_numpy(), mask=~copied)
+            columns = [batch.column("doc_id"), batch.column("start"), stop]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop"]).filter(pa.array(keep))
+
+    order = ["lead", "whole", "doc_id"]
+    ordered = places.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(run, "doc_id bigint, start int, stop int")
 
 
 def stretch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -128,16 +168,13 @@ def stretch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=SLICE_BYTES):
             texts = text_bytes(part)
-            owner, lead, start, count = stretches(texts)
+            owner, lead, start, size, _ = stretches(texts)
             listed = part.column("starts")
             rows = np.repeat(np.arange(part.num_rows), listed.value_lengths().to_numpy(zero_copy_only=False))
             key = lambda text, place: text.astype(np.int64) << 32 | place.astype(np.int64)
             keep = np.isin(key(owner, start), key(rows, listed.flatten().to_numpy()))
-            owner, lead, start, count = owner[keep], lead[keep], start[keep], count[keep]
-            content = [
-                texts[o][s : s + n + LENGTH - 1]
-                for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist(), strict=True)
-            ]
+            owner, lead, start, size = owner[keep], lead[keep], start[keep], size[keep]
+            content = [texts[o][s : s + n] for o, s, n in zip(owner.tolist(), start.tolist(), size.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(lead),
@@ -285,11 +322,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for every document with text to remove; the spans (start, stop) count bytes and may overlap."""
     folder = work_dir(docs.sparkSession, "repeated_passages")
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    found = write_table(compare_stretches(stretch_texts(known, shared_leads(lead_places(known)))), f"{folder}/compared")
-    spans = found.where("content IS NULL").select("doc_id", "start", "stop")
-    spans = spans.unionByName(settle_across(found.where("content IS NOT NULL")))
+    settled = store(settle_whole(lead_places(known)), f"{folder}/settled")
+    still_open = settled.where("stop IS NULL").select("doc_id", "start")
+    compared = store(compare_stretches(stretch_texts(known, still_open)), f"{folder}/compared")
+    spans = settled.where("stop IS NOT NULL").unionByName(
+        compared.where("content IS NULL").select("doc_id", "start", "stop")
+    )
+    spans = spans.unionByName(settle_across(compared.where("content IS NOT NULL")))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return write_table(spans, f"{folder}/spans")
+    return store(spans, f"{folder}/spans")
 
 
 def cut(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
