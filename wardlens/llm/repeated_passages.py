@@ -18,8 +18,8 @@ stretch; equal strings have equal leads wherever they are.
    the suffixes of those that differ by multikey quicksort, eight bytes at
    a time: only suffixes that still tie are sorted by their next bytes.
 3. A lead that continues beyond its partition, as very common ones do, is
-   settled across the boundary: its suffixes' hashes are reduced to their
-   first document by an aggregation that combines before it shuffles.
+   settled across the boundary: each side keeps the first document of every
+   suffix, and an aggregation over their hashes finds the first of all.
 
 Defined cases: a null text counts as empty; texts shorter than ``LENGTH``
 bytes keep everything; strings never cross documents; rows with one doc_id
@@ -206,10 +206,21 @@ def equal_suffixes(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])[: len(order)])
 
 
+def runs(places: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each run of neighbours among the sorted ``places`` that have one owner."""
+    if not len(places):
+        return places, places
+    new = begins(places - np.arange(len(places)), owner[places])
+    return places[new], places[np.append(np.flatnonzero(new)[1:], len(places)) - 1]
+
+
 def earlier_strings(
     lead: np.ndarray, doc: np.ndarray, start: np.ndarray, content: list[bytes]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans (doc, from, to) of bytes in strings that a smaller document among the given stretches holds too."""
+) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Strings that a smaller document among the given stretches holds too, and all others.
+
+    The first are spans (doc, from, to) in their documents, the others parts (stretch, from, to) of the stretches.
+    """
     sizes = np.array([len(c) for c in content], dtype=np.int64)
     whole = np.array([xxhash.xxh3_64_intdigest(c) for c in content], dtype=np.uint64)
     order = np.lexsort((doc, whole, lead))
@@ -220,7 +231,8 @@ def earlier_strings(
     spans = [(doc[copied], start[copied].astype(np.int64), start[copied] + sizes[copied])]
     rest = np.flatnonzero(~copied)
     _, kind, members = np.unique(lead[rest], return_inverse=True, return_counts=True)
-    rest = rest[members[kind] > 1]
+    alone, rest = rest[members[kind] == 1], rest[members[kind] > 1]
+    left = [(alone, np.zeros(len(alone), np.int64), sizes[alone])]
     if len(rest):
         data = np.frombuffer(b"".join(content[i] for i in rest), dtype=np.uint8)
         ends = np.cumsum(sizes[rest])
@@ -230,34 +242,38 @@ def earlier_strings(
         at = (ends - sizes[rest])[owner] + inner
         words = words_at(data)
         tied, groups = equal_suffixes([words[at + i] for i in [*range(0, LENGTH - WORD, WORD), LENGTH - WORD]])
+        gone = np.zeros(len(owner), dtype=bool)
         if len(tied):
             docs = doc[rest][owner[tied]]
             least = np.minimum.reduceat(docs, groups)
-            later = np.sort(tied[docs > np.repeat(least, np.diff(np.append(groups, len(tied))))])
-            if len(later):
-                cut = np.concatenate([[True], (np.diff(later) != 1) | (owner[later][1:] != owner[later][:-1])])
-                low, high = later[cut], later[np.append(np.flatnonzero(cut)[1:], len(later)) - 1]
-                base = start[rest][owner[low]]
-                spans.append((doc[rest][owner[low]], base + inner[low], base + inner[high] + LENGTH))
-    return tuple(np.concatenate(x) for x in zip(*spans, strict=True))
+            gone[tied[docs > np.repeat(least, np.diff(np.append(groups, len(tied))))]] = True
+        low, high = runs(np.flatnonzero(gone), owner)
+        row = rest[owner[low]]
+        spans.append((doc[row], start[row] + inner[low], start[row] + inner[high] + LENGTH))
+        low, high = runs(np.flatnonzero(~gone), owner)
+        left.append((rest[owner[low]], inner[low], inner[high] + LENGTH))
+    return tuple(map(np.concatenate, zip(*spans, strict=True))), tuple(map(np.concatenate, zip(*left, strict=True)))
 
 
 def compare_stretches(stored: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, stop) to remove, and with ``content`` the stretches that a boundary leaves open."""
+    """Spans (doc_id, start, stop) to remove, and with ``content`` what a boundary leaves open.
+
+    Where a boundary cuts a lead, each side still settles what it can: only the first document of every string stays open.
+    """
 
     def table(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, content: pa.Array | None = None) -> pa.RecordBatch:
         columns = [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32())]
         content = pa.nulls(len(doc), pa.binary()) if content is None else content
         return pa.RecordBatch.from_arrays([*columns, content], ["doc_id", "start", "stop", "content"])
 
-    def open_rows(rows: pa.Table) -> pa.RecordBatch:
-        start = rows.column("start").to_numpy()
-        content = rows.column("content").combine_chunks()
-        return table(rows.column("doc_id").to_numpy(), start, start, content)
-
-    def closed_rows(rows: pa.Table) -> pa.RecordBatch:
-        arrays = [rows.column(c).to_numpy() for c in ("lead", "doc_id", "start")]
-        return table(*earlier_strings(*arrays, rows.column("content").to_pylist()))
+    def compared(rows: pa.Table, cut: bool) -> Iterator[pa.RecordBatch]:
+        lead, doc, start = (rows.column(c).to_numpy() for c in ("lead", "doc_id", "start"))
+        content = rows.column("content").to_pylist()
+        spans, (row, low, high) = earlier_strings(lead, doc, start, content)
+        yield table(*spans)
+        if cut:
+            left = [content[r][i:j] for r, i, j in zip(row.tolist(), low.tolist(), high.tolist(), strict=True)]
+            yield table(doc[row], start[row] + low, start[row] + high, pa.array(left, pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -274,12 +290,12 @@ def compare_stretches(stored: DataFrame) -> DataFrame:
             if leads[0] != edge:
                 low = 0
             if low:
-                yield open_rows(rows.slice(0, low))
+                yield from compared(rows.slice(0, low), cut=True)
             if high > low:
-                yield closed_rows(rows.slice(low, high - low))
+                yield from compared(rows.slice(low, high - low), cut=False)
             left = rows.slice(max(low, high))
             if left.num_rows >= HELD_STRETCHES:  # one lead fills it all
-                yield open_rows(left)
+                yield from compared(left, cut=True)
                 edge, left = leads[-1], left.slice(left.num_rows)
             held = left.to_batches()
         if held:
@@ -287,9 +303,9 @@ def compare_stretches(stored: DataFrame) -> DataFrame:
             leads = rows.column("lead").to_numpy()
             edge = leads[0] if edge is None else edge
             outer = (leads == edge) | (leads == leads[-1])
-            yield open_rows(rows.filter(pa.array(outer)))
+            yield from compared(rows.filter(pa.array(outer)), cut=True)
             if not outer.all():
-                yield closed_rows(rows.filter(pa.array(~outer)))
+                yield from compared(rows.filter(pa.array(~outer)), cut=False)
 
     ordered = stored.repartitionByRange("lead", "doc_id").sortWithinPartitions("lead", "doc_id")
     return ordered.mapInArrow(run, "doc_id bigint, start int, stop int, content binary")
