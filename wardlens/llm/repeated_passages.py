@@ -19,7 +19,9 @@ stretch; equal strings have equal leads wherever they are.
    a time: only suffixes that still tie are sorted by their next bytes.
 3. A lead that continues beyond its partition, as very common ones do, is
    settled across the boundary: each side keeps the first document of every
-   suffix, and an aggregation over their hashes finds the first of all.
+   suffix.  Neighbouring strings are first looked up together, by the bytes
+   they have in common; only where another document has those too does an
+   aggregation over the strings' hashes find the first of all.
 
 Defined cases: a null text counts as empty; texts shorter than ``LENGTH``
 bytes keep everything; strings never cross documents; rows with one doc_id
@@ -50,6 +52,8 @@ SLICE_BYTES = 1 << 18
 SHORT = 128
 #: Stretches that one comparison holds; a lead with more of them is settled like one that crosses a boundary.
 HELD_STRETCHES = 100_000
+#: Neighbouring strings that are looked up together by their common bytes; near the square root of the most that share a lead.
+TOGETHER = 5
 #: Ids that may be broadcast to pick the documents to cut; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 FACTOR, TWIST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -73,6 +77,13 @@ def content_hashes(data: np.ndarray, words: np.ndarray, first: np.ndarray, sizes
     return out.view(np.int64)
 
 
+def lead_hashes(data: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of the ``LEAD`` bytes from each place of ``data``; ``words`` are its ``words_at``."""
+    mix = lambda z: (z ^ (z >> np.uint64(31))) * TWIST
+    hashes = mix(mix(words[: len(data) - LEAD + 1] * FACTOR) + words[LEAD - WORD :])
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per stretch its text's index, its lead's hash, its place in the text, its bytes, and their hash."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
@@ -81,10 +92,8 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     if count <= 0:
         return (np.empty(0, np.int64),) * 5
     words = words_at(data)
-    mix = lambda z: (z ^ (z >> np.uint64(31))) * TWIST
-    hashes = mix(mix(words[: len(data) - LEAD + 1] * FACTOR) + words[LEAD - WORD :])
-    hashes ^= hashes >> np.uint64(29)
-    width, span, least = LENGTH - LEAD + 1, 1, hashes
+    width, span = LENGTH - LEAD + 1, 1
+    least = lead_hashes(data, words)
     while span * 2 <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -311,26 +320,72 @@ def compare_stretches(stored: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "doc_id bigint, start int, stop int, content binary")
 
 
-def settle_across(left_open: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, stop) among stretches that boundaries left open, by the first document of every string."""
+def neighbour_groups(left_open: DataFrame) -> DataFrame:
+    """(key, doc_id, start, content) of up to ``TOGETHER`` neighbouring strings; ``key`` hashes bytes that all of them hold.
+
+    Groups are counted from the lead, so that equal strings come with equal keys whatever surrounds them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 5000):
-                part = batch.slice(i, 5000)
-                content, start = part.column("content").to_pylist(), part.column("start").to_pylist()
-                places = [(row, start[row] + j, c[j : j + LENGTH]) for row, c in enumerate(content) for j in range(len(c) - LENGTH + 1)]
-                rows, at, strings = zip(*places, strict=True) if places else ((), (), ())
-                columns = [
-                    pa.array([xxhash.xxh3_128_digest(s) for s in strings], pa.binary()),
-                    part.column("doc_id").take(pa.array(rows, pa.int64())),
-                    pa.array(at, pa.int32()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["string", "doc_id", "start"])
-
-    strings = left_open.select("doc_id", "start", "content").mapInArrow(run, "string binary, doc_id bigint, start int")
-    first = strings.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = strings.join(first.where("first_id < last_id"), "string").where("doc_id > first_id")
+        for part in text_slices(batches, "content", SLICE_BYTES):
+            content = part.column("content").to_pylist()
+            joined, sizes = b"".join(content), np.array([len(c) for c in content], dtype=np.int64)
+            data, first = np.frombuffer(joined, dtype=np.uint8), np.cumsum(sizes) - sizes
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            hashes = lead_hashes(data, words_at(data))
+            least = np.minimum.reduceat(hashes, np.column_stack([first, first + sizes - LEAD + 1]).ravel()[:-1])[::2]
+            leads = np.where(hashes == least[owner[: len(hashes)]], np.arange(len(hashes)), len(data))
+            next_lead = np.minimum.accumulate(leads[::-1])[::-1]
+            at = np.flatnonzero(np.arange(len(data)) + LENGTH <= (first + sizes)[owner])
+            lead = next_lead[at]
+            group = (lead - at) // TOGETHER
+            new = begins(owner[at], lead, group)
+            low, high = at[new], at[np.append(np.flatnonzero(new)[1:], len(at)) - 1] + LENGTH
+            common = (lead - group * TOGETHER)[new]
+            row = owner[low]
+            columns = [
+                pa.array([xxhash.xxh3_128_digest(joined[c : c + LENGTH - TOGETHER + 1]) for c in common.tolist()], pa.binary()),
+                part.column("doc_id").take(pa.array(row)),
+                pa.array(part.column("start").to_numpy()[row] + low - first[row], pa.int32()),
+                pa.array([joined[i:j] for i, j in zip(low.tolist(), high.tolist(), strict=True)], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "content"])
+
+    pieces = left_open.select("doc_id", "start", "content")
+    return pieces.mapInArrow(run, "key binary, doc_id bigint, start int, content binary")
+
+
+def single_strings(groups: DataFrame) -> DataFrame:
+    """(key, doc_id, start) of every string in ``groups``; ``key`` is its hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "content", SLICE_BYTES):
+            content = part.column("content").to_pylist()
+            counts = np.array([len(c) - LENGTH + 1 for c in content], dtype=np.int64)
+            row = np.repeat(np.arange(len(counts)), counts)
+            inner = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            columns = [
+                pa.array([xxhash.xxh3_128_digest(c[i : i + LENGTH]) for c in content for i in range(len(c) - LENGTH + 1)], pa.binary()),
+                part.column("doc_id").take(pa.array(row)),
+                pa.array(part.column("start").to_numpy()[row] + inner, pa.int32()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start"])
+
+    return groups.select("doc_id", "start", "content").mapInArrow(run, "key binary, doc_id bigint, start int")
+
+
+def in_several_documents(keyed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` more than one document has, with the first of these as ``first_id``."""
+    ids = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return keyed.join(ids.where("first_id < last_id"), "key")
+
+
+def settle_across(left_open: DataFrame) -> DataFrame:
+    """Spans (doc_id, start, stop) among stretches that boundaries left open, by the first document of every string."""
+    folder = work_dir(left_open.sparkSession, "open_strings")
+    groups = store(neighbour_groups(left_open), f"{folder}/groups")
+    strings = store(single_strings(in_several_documents(groups)), f"{folder}/strings")
+    later = in_several_documents(strings).where("doc_id > first_id")
     return later.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
