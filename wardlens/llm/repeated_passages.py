@@ -50,8 +50,9 @@ WORD = 8
 SLICE_BYTES = 1 << 18
 #: Stretches up to this length, which are nearly all, are hashed together.
 SHORT = 128
-#: Stretches that one comparison holds; a lead with more of them is settled like one that crosses a boundary.
-HELD_STRETCHES = 100_000
+#: Bytes of stretches that one comparison holds, its working arrays taking up to a hundred times as many; a lead with more
+#: of them is settled like one that crosses a boundary.
+HELD_BYTES = 2 << 20
 #: Neighbouring strings that are looked up together by their common bytes; near the square root of the most that share a lead.
 TOGETHER = 5
 #: Ids that may be broadcast to pick the documents to cut; beyond it they are joined by a shuffle.
@@ -287,10 +288,9 @@ def compare_stretches(stored: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         edge = None  # the lead that the last output cut through, or the partition's first
-        for batch in batches:
-            if batch.num_rows:
-                held.append(batch)
-            if sum(b.num_rows for b in held) < HELD_STRETCHES:
+        for part in text_slices(batches, "content", SLICE_BYTES):
+            held.append(part)
+            if sum(b.column("content").nbytes for b in held) < HELD_BYTES:
                 continue
             rows = pa.Table.from_batches(held)
             leads = rows.column("lead").to_numpy()
@@ -303,7 +303,7 @@ def compare_stretches(stored: DataFrame) -> DataFrame:
             if high > low:
                 yield from compared(rows.slice(low, high - low), cut=False)
             left = rows.slice(max(low, high))
-            if left.num_rows >= HELD_STRETCHES:  # one lead fills it all
+            if left.column("content").nbytes >= HELD_BYTES:  # one lead fills it all
                 yield from compared(left, cut=True)
                 edge, left = leads[-1], left.slice(left.num_rows)
             held = left.to_batches()
