@@ -230,3 +230,24 @@ def test_near_duplicates_match_brute_force(docs, empty, width):
     found = by_id(near_duplicates.near_duplicate_groups(docs, width, 80))
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(TEXTS))] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
     assert near_duplicates.near_duplicate_groups(empty, width, 80).count() == 0
+
+
+def test_near_duplicates_inside_a_template_family(spark):
+    """Texts of one template are just too different; only the planted pairs among them are near duplicates."""
+    rng, template, texts = np.random.default_rng(3), prose(400).split(" "), []
+    for i in range(60):
+        places = rng.permutation(np.arange(5, 395, 6))[:10]
+        for own in (places[2:6], places[6:]):
+            words = [*template]
+            for at in (*places[:2], *own):
+                words[at] = f"pair{i}x{at}"
+            texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(396)} for w in (t.split(" ") for t in texts)]
+    group = list(range(len(texts)))
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if 100 * len(x & y) >= 80 * len(x | y)]
+    for _ in texts:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert len(set(group)) > 40
+    assert [found[i].component_id for i in range(len(texts))] == group

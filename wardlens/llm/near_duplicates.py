@@ -7,13 +7,19 @@ sets agree in a bin with a probability close to their similarity.  The
 bins form bands of ``ROWS``; documents that agree in a whole band share a
 bucket.
 
-Equal sets are one class from the start.  A bucket does not emit pairs:
-its classes are compared only with a hub, the class that shares most
-buckets with others, which in a group of altered copies is the text they
-were made from.  Later passes compare the groups that still share a bucket
-with each other, until no new link appears.  Every link is confirmed on the
-full sets.  Members of a large hub are dealt over several tasks that read
-one row at a time.
+Equal sets are one class from the start.  The classes of a bucket stand in a
+fixed order, those that share most buckets with others first.  In the first
+turn the first class is the bucket's hub and is compared with all others; in
+a group of altered copies it is mostly the text they were made from.  Each
+later turn takes the next hubs, many times more than before, and compares
+them with the classes after them that are not yet in their group.  A bucket
+is done when all its classes are in one group or have been hubs, so every
+two classes that share a bucket end up compared or in one group.  Every link
+is confirmed on the full sets.
+
+Hubs of one bucket work in teams: a text is brought to a team once, not once
+per hub, and the members of a large team are dealt over several tasks that
+read one row at a time.
 
 Defined cases: a text with fewer words than a shingle has its whole word
 sequence as its only shingle; a null text or one without words has an empty
@@ -28,7 +34,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import distinct_words, text_slices
@@ -39,6 +45,9 @@ from wardlens.sources.workspace import work_dir
 BINS = 128
 ROWS = 4
 MEMBERS_PER_TASK = 500
+#: How many times more hubs a bucket has after each turn, and how many of them work in one team.
+HUB_GROWTH = 16
+HUBS_PER_TEAM = 64
 #: Ids that may be broadcast to pick the documents to compare; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
@@ -108,44 +117,77 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (hub, member) whose full sets have a similarity of at least ``percent`` in 100.
+    """The ``pairs`` (team, hub, member) whose full sets have a similarity of at least ``percent`` in 100.
 
-    Texts are brought to the hub's tasks once per pair; a task holds one hub's set and one slice of members.
+    A task holds the sets of one team's hubs and reads one slice of the team's members.
     """
     tasks = F.ceil(F.count("*") / MEMBERS_PER_TASK).cast("int")
-    hubs = pairs.groupBy("hub").agg(tasks.alias("tasks"))
-    members = pairs.join(hubs, "hub").select(
-        F.col("member").alias("doc_id"), "hub", F.pmod(F.xxhash64("member"), "tasks").cast("int").alias("task"), F.lit(1).alias("side")
+    members = pairs.groupBy("team", "member").agg(F.collect_list("hub").alias("hubs"))
+    teams = members.groupBy("team").agg(tasks.alias("tasks"))
+    own = pairs.select("team", "hub").distinct().join(teams, "team")
+    own = own.select(
+        F.col("hub").alias("doc_id"),
+        "team",
+        F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"),
+        F.lit(None).cast("array<bigint>").alias("hubs"),
     )
-    own = hubs.select(
-        F.col("hub").alias("doc_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(0).alias("side")
-    )
-    wanted = members.unionByName(own)
+    task = F.pmod(F.xxhash64("member"), "tasks").cast("int").alias("task")
+    wanted = members.join(teams, "team").select(F.col("member").alias("doc_id"), "team", task, "hubs").unionByName(own)
     texts, ids = docs.select("doc_id", "text"), wanted.select("doc_id").distinct()
     if ids.count() <= BROADCAST_IDS:
         texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
-    rows = wanted.join(texts, "doc_id").repartition("hub", "task").sortWithinPartitions("hub", "task", "side")
+    rows = wanted.withColumn("side", F.col("hubs").isNotNull()).join(texts, "doc_id")
+    rows = rows.repartition("team", "task").sortWithinPartitions("team", "task", "side")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub_set = np.empty(0, np.uint64)
+        hub_sets: dict[int, np.ndarray] = {}
+        place = None
         for part in text_slices(batches):
             found = []
             sets = shingle_sets(part.column("text"), width)
-            for hub, member, side, own_set in zip(
-                *(part.column(c).to_pylist() for c in ("hub", "doc_id", "side")), sets, strict=True
+            for team, task, doc_id, hubs, own_set in zip(
+                *(part.column(c).to_pylist() for c in ("team", "task", "doc_id", "hubs")), sets, strict=True
             ):
-                if side == 0:
-                    hub_set = own_set
+                if place != (team, task):
+                    hub_sets, place = {}, (team, task)
+                if hubs is None:
+                    hub_sets[doc_id] = own_set
                     continue
-                at = np.minimum(np.searchsorted(hub_set, own_set), len(hub_set) - 1)
-                both = int(np.count_nonzero(hub_set[at] == own_set))
-                if 100 * both >= percent * (len(hub_set) + len(own_set) - both):
-                    found.append((hub, member))
+                for hub in hubs:
+                    hub_set = hub_sets[hub]
+                    at = np.minimum(np.searchsorted(hub_set, own_set), len(hub_set) - 1)
+                    both = int(np.count_nonzero(hub_set[at] == own_set))
+                    if 100 * both >= percent * (len(hub_set) + len(own_set) - both):
+                        found.append((hub, doc_id))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["hub", "member"]
             )
 
-    return rows.select("hub", "doc_id", "side", "text").mapInArrow(run, "hub bigint, member bigint")
+    return rows.select("team", "task", "doc_id", "hubs", "text").mapInArrow(run, "hub bigint, member bigint")
+
+
+def hub_pairs(rows: DataFrame, done: int, hubs: int, percent: int) -> DataFrame:
+    """(team, hub, member) for the hubs at places ``done`` + 1 to ``hubs`` of each bucket of ``rows``.
+
+    ``rows`` has bucket, id, reach, n_shingles and component.  A hub meets the classes after it that are in another
+    component and whose sets are not too small or too large to be similar.  Each pair is listed once.
+    """
+    order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "id")
+    first = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).where(F.col("place") > done)
+    h, m = first.alias("h"), rows.alias("m")
+    after = (F.col("m.reach") < F.col("h.reach")) | (
+        (F.col("m.reach") == F.col("h.reach")) & (F.col("m.id") > F.col("h.id"))
+    )
+    sizes = F.col("h.n_shingles"), F.col("m.n_shingles")
+    near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    apart = F.col("h.component") != F.col("m.component")
+    met = h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & apart & after & near)
+    team = F.xxhash64("h.bucket", F.floor(F.col("h.place") / HUBS_PER_TEAM))
+    return (
+        met.select(team.alias("team"), F.col("h.id").alias("hub"), F.col("m.id").alias("member"))
+        .groupBy("hub", "member")
+        .agg(F.min("team").alias("team"))
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -155,41 +197,44 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = (
         signed.where("set_key IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.first("bands").alias("bands"),
+            F.first("n_shingles").alias("n_shingles"),
+        )
     )
     classes = write_table(classes, f"{folder}/classes")
-    rows = classes.select(F.col("first_id").alias("id"), F.explode("bands").alias("bucket"))
+    rows = classes.select(F.col("first_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = rows.join(shared, "bucket")
     reach = rows.groupBy("id").agg(F.sum("size").alias("reach"))
-    buckets = write_table(rows.select("bucket", "id").join(reach, "id"), f"{folder}/buckets")
+    buckets = write_table(rows.join(reach, "id"), f"{folder}/buckets")
 
     groups = buckets.select("id").distinct().withColumn("component", F.col("id"))
     tried = links = None
-    for turn in range(1, 1 + BINS):
-        # One class stands for each group in a bucket; the bucket's hub is the one with the widest reach.
-        best = F.max(F.struct("reach", (-F.col("id")).alias("id")))
-        stands = buckets.join(groups, "id").groupBy("bucket", "component").agg(best.alias("b"))
-        hubs = stands.groupBy("bucket").agg(F.max("b").alias("h"), F.count("*").alias("n")).where("n > 1")
-        pairs = (
-            stands.join(hubs, "bucket")
-            .select((-F.col("h.id")).alias("hub"), (-F.col("b.id")).alias("member"))
-            .where("hub <> member")
-            .distinct()
-        )
+    turn, done, hubs = 1, 0, 1
+    while True:
+        # The last class of a bucket has met all others once they have been hubs.
+        held = buckets.where(F.col("size") > done + 1).join(groups, "id").groupBy("bucket")
+        unsettled = held.agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("bucket")
+        buckets = write_table(buckets.join(unsettled, "bucket", "left_semi"), f"{folder}/unsettled-{turn}")
+        if buckets.isEmpty():
+            break
+        pairs = hub_pairs(buckets.join(groups, "id"), done, hubs, percent)
         if tried is not None:
             pairs = pairs.join(tried, ["hub", "member"], "left_anti")
         pairs = write_table(pairs, f"{folder}/pairs-{turn}")
-        if pairs.isEmpty():
-            break
-        found = write_table(confirmed(pairs, docs, width, percent), f"{folder}/links-{turn}")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            break
-        joined = connected_components(links).withColumnRenamed("node", "id")
-        groups = groups.select("id").join(joined, "id", "left")
-        groups = write_table(groups.select("id", F.coalesce("component", "id").alias("component")), f"{folder}/groups-{turn}")
+        if not pairs.isEmpty():
+            found = write_table(confirmed(pairs, docs, width, percent), f"{folder}/links-{turn}")
+            met = pairs.select("hub", "member")
+            tried = met if tried is None else tried.unionByName(met)
+            if not found.isEmpty():
+                links = found if links is None else links.unionByName(found)
+                joined = connected_components(links).withColumnRenamed("node", "id")
+                groups = groups.select("id").join(joined, "id", "left")
+                groups = groups.select("id", F.coalesce("component", "id").alias("component"))
+                groups = write_table(groups, f"{folder}/groups-{turn}")
+        turn, done, hubs = turn + 1, hubs, hubs * HUB_GROWTH
     named = classes.select("set_key", F.col("first_id").alias("id")).join(groups, "id", "left")
     named = named.select("set_key", F.coalesce("component", "id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
