@@ -188,6 +188,69 @@ def test_licence_sentences(spark):
     assert [found[i].licences for i in range(7)] == [[], [], ["MIT"], ["MIT"], [], [], ["All rights reserved"]]
 
 
+#: Each licence's own wording and line breaks.
+NOTICES = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT license."),
+    ("Apache-2.0", """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at"""),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-or-later", """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""),
+    ("GPL-3.0-or-later", """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 3 of the License, or
+(at your option) any later version."""),
+    ("GPL-2.0-or-later", """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version."""),
+    ("GPL-2.0-or-later", """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 2 of the License, or
+(at your option) any later version."""),
+    ("BSD-2-Clause", BSD := """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""),
+    ("BSD-3-Clause", BSD + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0\nInternational License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain."),
+    ("All rights reserved", "All rights reserved."),
+]
+
+
+def test_licence_notices_in_their_own_wording(spark):
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(NOTICES)], "doc_id long, text string")
+    found = by_id(licences.find_licences(rows))
+    assert [found[i].licences for i in range(len(NOTICES))] == [[name] for name, _ in NOTICES]
+    assert len(NOTICES) == len(licences.RULES)
+
+
 def test_benchmark_passages_with_replaced_words(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "two words"), (4, prose(40))], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(docs, items).collect()} == {(19, 1), (20, 1), (21, 1)}

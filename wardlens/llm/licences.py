@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences that licences and licence notices use, as ``normalised`` gives them.
+#: Sentences that licences and licence notices use, as ``normalised`` gives them, cut where ``SENTENCE_END`` cuts.
 SENTENCES = {
     "mit-name": "released under the mit license",
     "mit-named": "licensed under the mit license",
@@ -33,21 +33,24 @@ SENTENCES = {
         "portions of the software"
     ),
     "apache-name": "licensed under the apache license version 2 0",
-    "apache-notice": (
-        "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-        "with the license"
-    ),
+    "apache-notice": "licensed under the apache license version 2 0 the license",
+    "apache-terms": "you may not use this file except in compliance with the license",
     "gpl3-name": "this work is licensed under the gnu general public license version 3",
-    "gpl-program": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 3 of the license or at your "
-        "option any later version"
+    "gpl-program": "this program is free software",
+    "gpl3-terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation either version 3 of the license or at your option any later version"
+    ),
+    "gpl2-terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation either version 2 of the license or at your option any later version"
     ),
-    "gpl2-program": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 2 of the license or at your "
-        "option any later version"
+    "gpl-terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation"
     ),
+    "gpl3-version": "either version 3 of the license or at your option any later version",
+    "gpl2-version": "either version 2 of the license or at your option any later version",
     "bsd-terms": (
         "redistribution and use in source and binary forms with or without modification are permitted provided that "
         "the following conditions are met"
@@ -76,11 +79,13 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-named"]),
-    ("Apache-2.0", ["apache-notice"]),
+    ("Apache-2.0", ["apache-notice", "apache-terms"]),
     ("Apache-2.0", ["apache-name"]),
     ("GPL-3.0", ["gpl3-name"]),
-    ("GPL-3.0-or-later", ["gpl-program"]),
-    ("GPL-2.0-or-later", ["gpl2-program"]),
+    ("GPL-3.0-or-later", ["gpl-program", "gpl3-terms"]),
+    ("GPL-3.0-or-later", ["gpl-program", "gpl-terms", "gpl3-version"]),
+    ("GPL-2.0-or-later", ["gpl-program", "gpl2-terms"]),
+    ("GPL-2.0-or-later", ["gpl-program", "gpl-terms", "gpl2-version"]),
     ("BSD-3-Clause", ["bsd-terms", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-terms", "bsd-source", "bsd-binary"]),
     ("CC-BY-4.0", ["cc-by"]),
