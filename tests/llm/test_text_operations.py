@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -259,6 +260,20 @@ def test_benchmark_passages_with_replaced_words(spark, docs, empty):
     assert decontamination.find_overlaps(empty, items).count() == 0
 
 
+def test_benchmark_items_with_any_allowed_replacements(spark):
+    """Every way to replace as many words as the threshold allows, alone and in a document, for each length of item."""
+    items, texts = [], []
+    for n, allowed in [(8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2), (16, 2)]:
+        item = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for gone in combinations(range(min(n, 13)), allowed):
+            quoted = ["other" if i in gone else w for i, w in enumerate(item[:13])]
+            texts += [(n, " ".join(quoted)), (n, " ".join(["before", *quoted, "after"]))]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_overlaps(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, n) for i, (n, _) in enumerate(texts)}
+
+
 def test_reply_trees(spark):
     """Two branches, a message with control strings, an orphan, and a long chain; all invented."""
     rows = [

@@ -1,51 +1,87 @@
 """Finding benchmark passages in documents, also where words were replaced.
 
-A fixed mask over ``SPAN`` words says which of them count; the others are
-ignored.  The words that count are hashed, for the benchmark at every
-``STRIDE``-th word and for the documents at every word, and equal hashes
-are joined.  A replaced word spoils only the masks that look at it.  Each
-hit says how document and benchmark item lie over each other; there the
-words are compared one by one.  A document holds an item where, of some
+A mask says which words from a place on count; the others are ignored.  The
+words that count are hashed at every word of benchmark and documents, and
+equal hashes are joined.  A replaced word spoils only the masks that look at
+it.  Each hit says how document and benchmark item lie over each other; there
+the words are compared one by one.  A document holds an item where, of some
 ``WINDOW`` words in a row of the item (of all, if it has fewer), the share
 ``MIN_SHARE`` agrees.
 
+The masks are chosen for each length of item so that, however the allowed
+number of words is replaced, one of them sees only equal words.  Short items
+need more masks and masks of fewer words; documents are hashed only with
+those that the benchmark's lengths need.
+
 Words are runs of letters and digits in lower case.  The benchmark's
 hashes are broadcast only if they are at most ``BROADCAST_ROWS``; beyond
 that Spark joins by a shuffle on the hash.
 
-Defined cases: null and empty texts hold nothing and are held by nothing,
-and so are items with fewer words than a mask spans.
+Defined cases: null texts and those without a word hold nothing and are held
+by nothing, and so are items with fewer words than a mask can span.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The most words a mask spans, and the most that count.
 SPAN = 8
-#: Places that count, of ``SPAN`` words.
-MASKS = [(0, 1, 2, 3, 4), (0, 1, 3, 5, 7), (0, 2, 4, 6, 7), (3, 4, 5, 6, 7)]
-STRIDE = 3
+COUNTED = 5
 WINDOW = 13
 MIN_SHARE = 0.8
 BROADCAST_ROWS = 1_000_000
 
 
+def choose_masks() -> dict[tuple[int, ...], list[int]]:
+    """The places that count in each mask, from 0, and the item lengths it is for; ``WINDOW`` stands for longer ones."""
+    chosen: dict[tuple[int, ...], list[int]] = {}
+    for length in range(WINDOW, SPAN - 1, -1):
+        replaced = max(k for k in range(length) if (length - k) / length >= MIN_SHARE)
+        counted = min(COUNTED, length - replaced)
+        masks = [(0, *rest) for rest in combinations(range(1, min(length, SPAN)), counted - 1)]
+
+        def missed(mask: tuple[int, ...], cases: list[tuple[int, ...]], length: int = length) -> list[tuple[int, ...]]:
+            starts = range(length - mask[-1])
+            return [c for c in cases if all(any(at + i in c for i in mask) for at in starts)]
+
+        cases = list(combinations(range(length), replaced))
+        while cases:
+            left = {mask: missed(mask, cases) for mask in masks}
+            best = min(masks, key=lambda m: (m not in chosen or len(left[m]) == len(cases), len(left[m])))
+            chosen.setdefault(best, []).append(length)
+            cases = left[best]
+    return chosen
+
+
+MASKS = choose_masks()
+
+
 def words(text: Column) -> Column:
     """The hash of each word."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    return F.transform(F.split(plain, " "), lambda w: F.xxhash64(w))
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    return F.transform(F.filter(F.split(plain, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(table: DataFrame, stride: int) -> DataFrame:
-    """One row per mask and word place (every ``stride``-th), with the hash of the words that count.
+def seeds(table: DataFrame, lengths: list[int], own_length: bool) -> DataFrame:
+    """One row per mask and word place, with the hash of the words that count.
 
-    ``table`` has the array ``words``; ``at`` is the place of the mask's first word, from 0.
+    ``table`` has the array ``words``; ``at`` is the place of the mask's first word, from 0.  The masks are those for
+    items of one of the ``lengths``, with ``own_length`` only those for the row's own length.
     """
-    last = F.size("words") - SPAN
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
-    keys = [F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i in mask]) for m, mask in enumerate(MASKS)]
-    return table.select("*", F.explode(places).alias("at")).select("*", F.explode(F.array(*keys)).alias("seed"))
+    keys = []
+    for m, (mask, used) in enumerate(MASKS.items()):
+        if set(used) & set(lengths):
+            fits = F.col("at") + mask[-1] < F.size("words")
+            if own_length:
+                fits = fits & F.least(F.size("words"), F.lit(WINDOW)).isin(used)
+            keys.append(F.when(fits, F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i in mask])))
+    places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
+    seed = F.explode(F.array(*keys) if keys else F.array().cast("array<bigint>"))
+    return table.select("*", F.explode(places).alias("at")).select("*", seed.alias("seed")).where("seed IS NOT NULL")
 
 
 def agreement(item: Column, document: Column) -> Column:
@@ -66,11 +102,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lay the two texts over each other in the same way become one before words are compared.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("words"))
-    keys = seeds(items, STRIDE).select("seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("size"))
+    size = F.least(F.size("words"), F.lit(WINDOW))
+    lengths = [r.size for r in items.select(size.alias("size")).where("size > 0").distinct().collect()]
+    keys = seeds(items, lengths, True).select("seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("size"))
     keys = keys.distinct()
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    hits = seeds(docs.select("doc_id", words(F.col("text")).alias("words")), 1).join(keys, "seed")
+    hits = seeds(docs.select("doc_id", words(F.col("text")).alias("words")), lengths, False).join(keys, "seed")
     shift = F.col("at") - F.col("item_at")
     beside = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.col("size") + F.least(shift, F.lit(0)))
     laid = (
