@@ -254,16 +254,16 @@ def test_licence_notices_in_their_own_wording(spark):
 
 def test_benchmark_passages_with_replaced_words(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "two words"), (4, prose(40))], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(docs, items).collect()} == {(19, 1), (20, 1), (21, 1)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(docs, items).collect()} == {(5, 3), (6, 3), (19, 1), (20, 1), (21, 1)}
     left = decontamination.without_benchmark(docs, items)
-    assert left.columns == docs.columns and left.count() == len(TEXTS) - 3
+    assert left.columns == docs.columns and left.count() == len(TEXTS) - 5
     assert decontamination.find_overlaps(empty, items).count() == 0
 
 
 def test_benchmark_items_with_any_allowed_replacements(spark):
     """Every way to replace as many words as the threshold allows, alone and in a document, for each length of item."""
     items, texts = [], []
-    for n, allowed in [(8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2), (16, 2)]:
+    for n, allowed in [(5, 1), (6, 1), (7, 1), (8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2), (16, 2)]:
         item = [f"w{n}x{i}" for i in range(n)]
         items.append((n, " ".join(item)))
         for gone in combinations(range(min(n, 13)), allowed):
@@ -274,6 +274,14 @@ def test_benchmark_items_with_any_allowed_replacements(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, n) for i, (n, _) in enumerate(texts)}
 
 
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(1, "Why?"), (2, "who is it"), (3, "what is the time"), (4, "?!"), (5, "")], "item_id long, text string")
+    texts = ["tell me why", "Who is it?", "so: what is the time now", "what was the time", "", "?!", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_overlaps(docs, items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 2), (2, 3)}
+
+
 def test_reply_trees(spark):
     """Two branches, a message with control strings, an orphan, and a long chain; all invented."""
     rows = [

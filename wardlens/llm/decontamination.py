@@ -18,7 +18,7 @@ hashes are broadcast only if they are at most ``BROADCAST_ROWS``; beyond
 that Spark joins by a shuffle on the hash.
 
 Defined cases: null texts and those without a word hold nothing and are held
-by nothing, and so are items with fewer words than a mask can span.
+by nothing.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ BROADCAST_ROWS = 1_000_000
 def choose_masks() -> dict[tuple[int, ...], list[int]]:
     """The places that count in each mask, from 0, and the item lengths it is for; ``WINDOW`` stands for longer ones."""
     chosen: dict[tuple[int, ...], list[int]] = {}
-    for length in range(WINDOW, SPAN - 1, -1):
+    for length in range(WINDOW, 0, -1):
         replaced = max(k for k in range(length) if (length - k) / length >= MIN_SHARE)
         counted = min(COUNTED, length - replaced)
         masks = [(0, *rest) for rest in combinations(range(1, min(length, SPAN)), counted - 1)]
