@@ -19,8 +19,14 @@ from wardlens.sources.workspace import work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the recognised language in ``lang``; documents without one (no letters) go."""
-    known = language.predict_language(docs, language.learn_prototypes(docs))
+    """Put the recognised language in ``lang``; documents without a letter go.
+
+    If no document is labelled there is nothing to learn from, and ``lang`` stays as it is.
+    """
+    prototypes = language.learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.predict_language(docs, prototypes)
     return known.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wardlens.llm import (
     bpe,
     chat,
@@ -337,3 +338,10 @@ def test_near_duplicates_inside_a_template_family(spark):
     found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert len(set(group)) > 40
     assert [found[i].component_id for i in range(len(texts))] == group
+
+
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    rows = [(1, "some words", None), (2, "日本語", None), (3, "12 34", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted((r.doc_id, r.text, r.lang) for r in left.collect()) == rows[:2]
