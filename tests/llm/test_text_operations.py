@@ -303,6 +303,14 @@ def test_reply_trees(spark):
     assert chat.format_conversations(messages.where("conv_id < 0")).count() == 0
 
 
+def test_turns_without_a_conversation_id(spark):
+    """Invented turns; those with a null conv_id form one conversation."""
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "bye")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.format_conversations(chat.threads(turns)).select("conv_id", chat.read_turns(F.col("text")).alias("turns"))
+    assert {r.conv_id: [t.text for t in r.turns] for r in found.collect()} == {None: ["hi", "hello"], 1: ["bye"]}
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_match_brute_force(docs, empty, width):
     lower = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})

@@ -16,7 +16,8 @@ their first sign (one more where there are some already), which
 Defined cases: a null text or role counts as empty; a message whose parent
 does not exist starts a tree; of several messages with one id the smallest
 row is used; messages that answer each other in a circle have no root and
-are left out; equal scores are ranked by the leaf's id.
+are left out; equal scores are ranked by the leaf's id; messages whose conv_id
+is null belong to one conversation, which keeps the null.
 """
 
 from __future__ import annotations
@@ -91,6 +92,7 @@ def format_conversations(messages: DataFrame, best: int | None = None, trained_r
     ``messages`` has conv_id, message_id, parent_id, role, text and score; ``best`` keeps that many paths of each tree.
     A conversation becomes one string, so its own length is the only thing that has to fit one task.
     """
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))  # joins match a null inside a struct
     rest = F.struct("parent_id", "role", "text", "score")
     single = messages.groupBy("conv_id", "message_id").agg(F.min(rest).alias("m"))
     single = single.select("conv_id", "message_id", "m.*")
@@ -116,7 +118,7 @@ def format_conversations(messages: DataFrame, best: int | None = None, trained_r
         F.array_sort(F.collect_list(span)).alias("loss"),
     )
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf_id"))
-    ranked = texts.select("conv_id", "leaf_id", rank.alias("rank"), "score", "text", "loss")
+    ranked = texts.select("conv_id.conv_id", "leaf_id", rank.alias("rank"), "score", "text", "loss")
     return ranked if best is None else ranked.where(F.col("rank") <= best)
 
 
