@@ -19,6 +19,7 @@ from wardlens.llm import (
     language,
     licences,
     near_duplicates,
+    packing,
     quality,
     repeated_passages,
     sharding,
@@ -33,8 +34,8 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,3 +99,8 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose two-word shingles agree by 80 in 100, and which document of each is kept."""
     groups = near_duplicates.near_duplicate_groups(documents(spark, sf_dir), width=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens and say where every piece lies."""
+    return packing.packed_pieces(documents(spark, sf_dir), tokenizer or tokenizer_file("byte_bpe_50k.json"))
