@@ -15,8 +15,8 @@ their first sign (one more where there are some already), which
 
 Defined cases: a null text or role counts as empty; a message whose parent
 does not exist starts a tree; of several messages with one id the smallest
-row is used; messages that answer each other in a circle have no root and
-are left out; equal scores are ranked by the leaf's id; messages whose conv_id
+row is used; messages that answer each other in a circle, and
+all below them, have no root and are left out; equal scores are ranked by the leaf's id; messages whose conv_id
 is null belong to one conversation, which keeps the null.
 """
 
@@ -67,14 +67,19 @@ def paths(messages: DataFrame) -> DataFrame:
     )
     level = write_table(links, f"{folder}/above-0")  # above: the ancestor 2**k steps up
     levels, total = [level], level.count()
-    while 2 ** len(levels) <= total and not level.where("above IS NOT NULL").isEmpty():
+    while 2 ** (len(levels) - 1) < total and not level.where("above IS NOT NULL").isEmpty():
         further = level.select("conv_id", F.col("message_id").alias("above"), F.col("above").alias("next"))
         doubled = level.where("above IS NOT NULL").join(further, ["conv_id", "above"])
         doubled = doubled.select("conv_id", "message_id", F.col("next").alias("above")).where("above IS NOT NULL")
         level = write_table(doubled, f"{folder}/above-{len(levels)}")
         levels.append(level)
     answered = levels[0].select("conv_id", F.col("above").alias("message_id")).where("message_id IS NOT NULL")
-    found = levels[0].join(answered, ["conv_id", "message_id"], "left_anti").select(
+    # Whoever still has an ancestor as many steps up as there are messages is in a circle or below one.
+    circling = level.where("above IS NOT NULL").select("conv_id", "message_id") if 2 ** (len(levels) - 1) >= total else None
+    leaves = levels[0].join(answered, ["conv_id", "message_id"], "left_anti")
+    if circling is not None:
+        leaves = leaves.join(circling, ["conv_id", "message_id"], "left_anti")
+    found = leaves.select(
         "conv_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("height")
     )
     for k in reversed(range(len(levels))):

@@ -131,12 +131,20 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str,
     return {lang: (v / (np.linalg.norm(v) or 1)).astype(np.float32) for lang, v in sorted(found.items())}
 
 
-def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str] | None = None) -> DataFrame:
-    """The ``keep`` columns (all by default) of ``docs`` with ``lang_pred`` and ``score``, the cosine cut to 0..1."""
+def predict_language(
+    docs: DataFrame,
+    prototypes: dict[str, np.ndarray],
+    keep: list[str] | None = None,
+    added: tuple[str, str] = ("lang_pred", "score"),
+) -> DataFrame:
+    """The ``keep`` columns (all by default) of ``docs`` with the language and its score, the cosine cut to 0..1.
+
+    ``added`` names these two; they take the place of columns with such names.
+    """
     keep = docs.columns if keep is None else keep
     names = [*prototypes]
     profiles = np.array([prototypes[n] for n in names], dtype=np.float32)
-    fields = [f for f in docs.schema if f.name in keep and f.name not in ("lang_pred", "score")]
+    fields = [f for f in docs.schema if f.name in keep and f.name not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=SLICE_BYTES):
@@ -151,12 +159,12 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: l
             columns = [part.column(f.name) for f in fields]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(langs, pa.string()), pa.array(scores)],
-                [*(f.name for f in fields), "lang_pred", "score"],
+                [*(f.name for f in fields), *added],
             )
 
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     needed = docs.select(*dict.fromkeys([*(f.name for f in fields), "text"]))
-    return needed.mapInArrow(run, f"{out}, lang_pred string, score double")
+    return needed.mapInArrow(run, f"{out}, `{added[0]}` string, `{added[1]}` double")
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

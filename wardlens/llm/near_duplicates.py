@@ -8,16 +8,21 @@ bins form bands of ``ROWS``; documents that agree in a whole band share a
 bucket.
 
 Equal sets are one class from the start.  The classes of a bucket stand in a
-fixed order, those that share most buckets with others first.  In the first
-turn the first class is the bucket's hub and is compared with all others; in
-a group of altered copies it is mostly the text they were made from.  Each
-later turn takes the next hubs, many times more than before, and compares
-them with the classes after them that are not yet in their group.  A bucket
-is done when all its classes are in one group or have been hubs, so every
-two classes that share a bucket end up compared or in one group.  Every link
-is confirmed on the full sets.
-
-Hubs of one bucket work in teams: a text is brought to a team once, not once
+fixed order, those that share most buckets with others first.  The first
+``HUBS`` of them are its hubs, and candidate pairs are stars: every class is
+compared with the hubs of its buckets only, so the number of pairs grows with
+the number of classes, however crowded a bucket is.  In a group of altered
+copies a hub is mostly the text they were made from.
+
+Many texts made from one template can share buckets and yet be too different.
+Near duplicates among them may then never meet a hub that is close to both.
+Each text of a crowded bucket that did not end in one group is therefore
+described by its changes: the shingles that none of the bucket's hubs has, and
+those that all of them have and it lacks.  The ``OWN_KEYS`` smallest of the
+former, and bands of ``OWN_ROWS`` bins over all changes, form new buckets with
+hubs of their own.  Every link is confirmed on the full sets.
+
+Hubs of one bucket work as a team: a text is brought to a team once, not once
 per hub, and the members of a large team are dealt over several tasks that
 read one row at a time.
 
@@ -28,7 +33,7 @@ set and is linked with nothing; groups are named by their smallest doc_id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +50,11 @@ from wardlens.sources.workspace import work_dir
 BINS = 128
 ROWS = 4
 MEMBERS_PER_TASK = 500
-#: How many times more hubs a bucket has after each turn, and how many of them work in one team.
-HUB_GROWTH = 16
-HUBS_PER_TEAM = 64
+HUBS = 3
+OWN_KEYS = 32
+OWN_ROWS = 2
+#: Text whose shingles are made at once; their working arrays take many times its room.
+SLICE_BYTES = 4 << 20
 #: Ids that may be broadcast to pick the documents to compare; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
@@ -82,8 +89,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One hash per band of a non-empty set."""
+def band_keys(shingles: np.ndarray, band: int = ROWS) -> np.ndarray:
+    """One hash per band of ``band`` bins of a non-empty set."""
     bins = np.full(BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
     place = (mixed(shingles, shingles) >> np.uint64(40)) % np.uint64(BINS)
     np.minimum.at(bins, place.astype(np.int64), shingles)
@@ -91,9 +98,9 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     filled[place.astype(np.int64)] = True
     if not filled.all():
         bins = np.where(filled, bins, bins[DONORS[np.arange(BINS), filled[DONORS].argmax(axis=1)]])
-    rows = bins.reshape(-1, ROWS)
+    rows = bins.reshape(-1, band)
     keys = np.arange(len(rows), dtype=np.uint64)
-    for i in range(ROWS):
+    for i in range(band):
         keys = mixed(keys, rows[:, i])
     return keys.view(np.int64)
 
@@ -102,7 +109,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, bands): ``set_key`` is a 128-bit hash of the set; both are null for an empty set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             sets = shingle_sets(part.column("text"), width)
             columns = [
                 part.column("doc_id"),
@@ -116,8 +123,8 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (team, hub, member) whose full sets have a similarity of at least ``percent`` in 100.
+def with_hubs(pairs: DataFrame, docs: DataFrame, width: int, use: Callable, schema: str) -> DataFrame:
+    """What ``use(member, its set, {hub: set})`` yields for every member in ``pairs`` (team, hub, member).
 
     A task holds the sets of one team's hubs and reads one slice of the team's members.
     """
@@ -142,8 +149,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub_sets: dict[int, np.ndarray] = {}
         place = None
-        for part in text_slices(batches):
-            found = []
+        for part in text_slices(batches, limit=SLICE_BYTES):
+            found: list[tuple[int, int]] = []
             sets = shingle_sets(part.column("text"), width)
             for team, task, doc_id, hubs, own_set in zip(
                 *(part.column(c).to_pylist() for c in ("team", "task", "doc_id", "hubs")), sets, strict=True
@@ -152,44 +159,88 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                     hub_sets, place = {}, (team, task)
                 if hubs is None:
                     hub_sets[doc_id] = own_set
-                    continue
-                for hub in hubs:
-                    hub_set = hub_sets[hub]
-                    at = np.minimum(np.searchsorted(hub_set, own_set), len(hub_set) - 1)
-                    both = int(np.count_nonzero(hub_set[at] == own_set))
-                    if 100 * both >= percent * (len(hub_set) + len(own_set) - both):
-                        found.append((hub, doc_id))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["hub", "member"]
-            )
+                else:
+                    found += use(doc_id, own_set, {hub: hub_sets[hub] for hub in hubs})
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names)
 
-    return rows.select("team", "task", "doc_id", "hubs", "text").mapInArrow(run, "hub bigint, member bigint")
+    names = [column.split(" ")[0] for column in schema.split(", ")]
+    return rows.select("team", "task", "doc_id", "hubs", "text").mapInArrow(run, schema)
 
 
-def hub_pairs(rows: DataFrame, done: int, hubs: int, percent: int) -> DataFrame:
-    """(team, hub, member) for the hubs at places ``done`` + 1 to ``hubs`` of each bucket of ``rows``.
+def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` (team, hub, member) whose full sets have a similarity of at least ``percent`` in 100."""
 
-    ``rows`` has bucket, id, reach, n_shingles and component.  A hub meets the classes after it that are in another
-    component and whose sets are not too small or too large to be similar.  Each pair is listed once.
-    """
+    def similar(member: int, own: np.ndarray, hubs: dict[int, np.ndarray]) -> Iterator[tuple[int, int]]:
+        for hub, other in hubs.items():
+            at = np.minimum(np.searchsorted(other, own), len(other) - 1)
+            both = int(np.count_nonzero(other[at] == own))
+            if 100 * both >= percent * (len(other) + len(own) - both):
+                yield hub, member
+
+    return with_hubs(pairs, docs, width, similar, "hub bigint, member bigint")
+
+
+def own_keys(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(id, bucket) from what sets each member of ``pairs`` apart from its hubs."""
+
+    def apart(member: int, own: np.ndarray, hubs: dict[int, np.ndarray]) -> Iterator[tuple[int, int]]:
+        shingles, counts = np.unique(np.concatenate(list(hubs.values())), return_counts=True)
+        added = np.setdiff1d(own, shingles, assume_unique=True)
+        lacking = np.setdiff1d(shingles[counts == len(hubs)], own, assume_unique=True)
+        keys = added[:OWN_KEYS].view(np.int64).tolist()
+        changes = np.concatenate([added, ~lacking])
+        if len(changes):
+            keys += band_keys(changes, OWN_ROWS).tolist()
+        return ((member, key) for key in keys)
+
+    return with_hubs(pairs, docs, width, apart, "id bigint, bucket bigint")
+
+
+def crowded(rows: DataFrame) -> DataFrame:
+    """``rows`` (id, n_shingles, bucket) of buckets with several classes, with the `size` of the bucket."""
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    rows = rows.join(shared, "bucket")
+    reach = rows.groupBy("id").agg(F.sum("size").alias("reach"))
+    return rows.join(reach, "id")
+
+
+def hubs_of(buckets: DataFrame) -> DataFrame:
+    """The rows of the first ``HUBS`` classes of every bucket."""
     order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "id")
-    first = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).where(F.col("place") > done)
-    h, m = first.alias("h"), rows.alias("m")
+    return buckets.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
+
+
+def star_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+    """(team, hub, member) for every hub and the classes after it in its bucket, each pair once.
+
+    Sets that are too small or too large to be similar are left out.
+    """
+    h, m = hubs_of(buckets).alias("h"), buckets.alias("m")
     after = (F.col("m.reach") < F.col("h.reach")) | (
         (F.col("m.reach") == F.col("h.reach")) & (F.col("m.id") > F.col("h.id"))
     )
     sizes = F.col("h.n_shingles"), F.col("m.n_shingles")
     near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    apart = F.col("h.component") != F.col("m.component")
-    met = h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & apart & after & near)
-    team = F.xxhash64("h.bucket", F.floor(F.col("h.place") / HUBS_PER_TEAM))
+    met = h.join(m, (F.col("h.bucket") == F.col("m.bucket")) & after & near)
     return (
-        met.select(team.alias("team"), F.col("h.id").alias("hub"), F.col("m.id").alias("member"))
+        met.select(F.col("h.bucket").alias("team"), F.col("h.id").alias("hub"), F.col("m.id").alias("member"))
         .groupBy("hub", "member")
         .agg(F.min("team").alias("team"))
     )
 
 
+def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(team, hub, member): each class of a crowded bucket that is not one group, with the hubs of its largest such bucket."""
+    placed = buckets.where(F.col("size") > HUBS + 1).join(groups, "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    ends = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    rest = buckets.join(ends.select("bucket"), "bucket", "left_semi")
+    largest = rest.groupBy("id").agg(F.max(F.struct("size", "bucket")).alias("at"))
+    hubs = hubs_of(rest).select("bucket", F.col("id").alias("hub"))
+    members = largest.select(F.col("id").alias("member"), F.col("at.bucket").alias("bucket"))
+    return members.join(hubs, "bucket").where("hub <> member").withColumnRenamed("bucket", "team")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text)."""
     folder = work_dir(docs.sparkSession, "near_duplicates")
@@ -204,37 +255,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         )
     )
     classes = write_table(classes, f"{folder}/classes")
-    rows = classes.select(F.col("first_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    rows = rows.join(shared, "bucket")
-    reach = rows.groupBy("id").agg(F.sum("size").alias("reach"))
-    buckets = write_table(rows.join(reach, "id"), f"{folder}/buckets")
-
-    groups = buckets.select("id").distinct().withColumn("component", F.col("id"))
-    tried = links = None
-    turn, done, hubs = 1, 0, 1
-    while True:
-        # The last class of a bucket has met all others once they have been hubs.
-        held = buckets.where(F.col("size") > done + 1).join(groups, "id").groupBy("bucket")
-        unsettled = held.agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("bucket")
-        buckets = write_table(buckets.join(unsettled, "bucket", "left_semi"), f"{folder}/unsettled-{turn}")
-        if buckets.isEmpty():
-            break
-        pairs = hub_pairs(buckets.join(groups, "id"), done, hubs, percent)
-        if tried is not None:
-            pairs = pairs.join(tried, ["hub", "member"], "left_anti")
-        pairs = write_table(pairs, f"{folder}/pairs-{turn}")
-        if not pairs.isEmpty():
-            found = write_table(confirmed(pairs, docs, width, percent), f"{folder}/links-{turn}")
-            met = pairs.select("hub", "member")
-            tried = met if tried is None else tried.unionByName(met)
-            if not found.isEmpty():
-                links = found if links is None else links.unionByName(found)
-                joined = connected_components(links).withColumnRenamed("node", "id")
-                groups = groups.select("id").join(joined, "id", "left")
-                groups = groups.select("id", F.coalesce("component", "id").alias("component"))
-                groups = write_table(groups, f"{folder}/groups-{turn}")
-        turn, done, hubs = turn + 1, hubs, hubs * HUB_GROWTH
+    sizes = classes.select(F.col("first_id").alias("id"), "n_shingles")
+    buckets = crowded(classes.select(F.col("first_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket")))
+    buckets = write_table(buckets, f"{folder}/buckets")
+    pairs = write_table(star_pairs(buckets, percent), f"{folder}/pairs")
+    links = write_table(confirmed(pairs, docs, width, percent), f"{folder}/links")
+    groups = connected_components(links).withColumnRenamed("node", "id")
+
+    rest = write_table(unsettled(buckets, groups), f"{folder}/unsettled")
+    if not rest.isEmpty():
+        keys = write_table(own_keys(rest, docs, width), f"{folder}/own_keys")
+        more = star_pairs(crowded(keys.join(sizes, "id")), percent).join(pairs, ["hub", "member"], "left_anti")
+        more = write_table(more, f"{folder}/more_pairs")
+        found = write_table(confirmed(more, docs, width, percent), f"{folder}/more_links")
+        if not found.isEmpty():
+            groups = connected_components(links.unionByName(found)).withColumnRenamed("node", "id")
     named = classes.select("set_key", F.col("first_id").alias("id")).join(groups, "id", "left")
     named = named.select("set_key", F.coalesce("component", "id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")

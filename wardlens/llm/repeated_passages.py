@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import text_slices
-from wardlens.llm.stages import store
+from wardlens.llm.stages import store, unused
 from wardlens.sources.workspace import work_dir
 
 LENGTH = 50
@@ -453,7 +453,7 @@ def removal_digests(docs: DataFrame) -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; a letter that loses one of its bytes goes whole."""
-    spans = repeated_spans(docs)
+    spans, left_text = repeated_spans(docs), unused("left_text", docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -461,9 +461,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 cut(t, s)[0].decode("utf-8", "ignore")
                 for t, s in zip(text_bytes(part), part.column("spans").to_pylist(), strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(left, pa.string())], ["doc_id", "left_text"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(left, pa.string())], ["doc_id", left_text])
 
-    less = documents_to_cut(docs.select("doc_id", "text"), spans).mapInArrow(run, "doc_id bigint, left_text string")
+    less = documents_to_cut(docs.select("doc_id", "text"), spans).mapInArrow(run, f"doc_id bigint, {left_text} string")
     joined = docs.join(less.dropDuplicates(["doc_id"]), "doc_id", "left")
-    text = F.coalesce("left_text", "text")
-    return joined.withColumn("text", text).select(docs.columns)
+    return joined.withColumn("text", F.coalesce(left_text, "text")).select(docs.columns)

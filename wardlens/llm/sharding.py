@@ -49,11 +49,13 @@ def lookup_table(spark: SparkSession, shards: Sequence[str], slots: int = SLOTS)
 
 
 def place_documents(docs: DataFrame, shards: Sequence[str], key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
-    """``docs`` with ``slot`` and ``shard``; no shuffle, the broadcast has ``slots`` rows."""
+    """``docs`` with ``slot`` and ``shard``, which must be new names; no shuffle, the broadcast has ``slots`` rows."""
+    if clash := {"slot", "shard"} & {c.lower() for c in docs.columns}:
+        raise ValueError(f"the documents already have the columns {sorted(clash)}")
     rest = F.when(F.col(key).isNull(), F.col("text"))
     slot = F.pmod(F.xxhash64(F.col(key).cast("string"), rest), F.lit(slots))
     table = lookup_table(docs.sparkSession, shards, slots)
-    return docs.drop("slot", "shard").withColumn("slot", slot).join(F.broadcast(table), "slot")
+    return docs.withColumn("slot", slot).join(F.broadcast(table), "slot")
 
 
 def write_shards(docs: DataFrame, shards: Sequence[str], out: str, key: str = "doc_id") -> DataFrame:

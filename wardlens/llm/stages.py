@@ -7,6 +7,8 @@ result is stored nobody reads them again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from wardlens.sources.sinks import write_table
@@ -14,6 +16,14 @@ from wardlens.sources.sinks import write_table
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def unused(name: str, columns: Iterable[str]) -> str:
+    """``name``, with as many underscores behind it as no column of ``columns`` has."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, remove its shuffle files, and return a DataFrame reading it back.
 
