@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import bpe, decontamination, language, near_duplicates, repeated_passages
 from wardlens.llm.queries import documents, tokenizer_file
+from wardlens.llm.stages import unused
 from wardlens.sources.sinks import write_table
 from wardlens.sources.workspace import work_dir
 
@@ -26,8 +27,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     prototypes = language.learn_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = language.predict_language(docs, prototypes)
-    return known.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found, score = (unused(c, docs.columns) for c in ("lang_pred", "score"))
+    known = language.predict_language(docs, prototypes, added=(found, score))
+    return known.where(F.col(found) != language.UNKNOWN).withColumn("lang", F.col(found)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
