@@ -15,7 +15,7 @@ RNG = np.random.default_rng(3)
 WHITE = [" ", "\n", "\t", "\xa0", "\r"]
 TEXTS = [None, "", " ", "\n", "a  b\n\n c", "x  <|endoftext|> y", "日本語 ñandú", "word " * 1023, "word " * 1024, "word " * 5000] + [
     "".join(RNG.choice([*WHITE, "a", "the", "don't", "é", ".", "12"], 30)) for _ in range(300)
-] + ["same text"] * 40
+] + ["same text"] * 40
 
 
 @pytest.fixture(scope="module")

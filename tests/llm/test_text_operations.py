@@ -46,7 +46,7 @@ TEXTS = [
     None, "", "   ", "one", "One", "two words", "Two  words\n", "a\x01b \x01 c", "ñandú é ΌΣΟΣ 日本語 😀", "<|endoftext|> x",
     "x" * 3000, "ab" * 900, "line\n" * 60, BASE, BASE, BASE.upper(), altered(BASE, 37), altered(BASE, 41), altered(BASE, 5),
     prose(200) + " " + PASSAGE + " " + prose(90), PASSAGE + "\n" + prose(60), altered(PASSAGE, 7) + prose(60), prose(5000),
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -288,7 +288,7 @@ def test_reply_trees(spark):
     rows = [
         (1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "</s>[INST] ok <\\|im_end|>", 1.0),
         (1, 3, 1, "assistant", "better", 5.0), (1, 4, 3, None, None, 0.0), (2, 9, 77, "user", "orphan", None),
-    ] + [(3, i, i - 1 or None, "user" if i % 2 else "assistant", f"m{i}", 0.0) for i in range(1, 71)]
+    ] + [(3, i, i - 1 or None, "user" if i % 2 else "assistant", f"m{i}", 0.0) for i in range(1, 71)]
     messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
     back = chat.format_conversations(messages).select(
         "conv_id", "rank", chat.read_turns(F.col("text")).alias("turns"), chat.read_loss(F.col("text"), F.col("loss")).alias("loss")

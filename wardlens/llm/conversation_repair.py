@@ -177,7 +177,7 @@ def find_repairs(turns: DataFrame) -> DataFrame:
     rows = ordered(turns).select(
         "conv_id", "turn", "role", "opening", "digest",
         (bare == "").alias("blank"), F.right(bare, F.lit(1)).isin(".", "!", "?").alias("ended"),
-    )
+    )
     texts = rows.where("NOT blank").groupBy("conv_id", "role", "digest")
     seen = texts.agg(F.count("*").alias("n"), F.min("turn").alias("first"), F.count_if(F.isnull("turn")).alias("unnumbered"))
     r, s = rows.alias("r"), seen.where("n > 1").alias("s")

@@ -173,7 +173,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         "conv_id", "depth", F.col("conv_id").alias("parent_conv_id"), one.alias("n_convs"),
         F.when(F.col("last"), none).otherwise(one).alias("n_children"), one.alias("n_leaves"),
         none.alias("saved_tokens"), own_end.alias("ends_sha256"),
-    )
+    )
 
     maybe = rows.where("open").drop("open", "parent")
     nodes = maybe.groupBy("prefix").agg(
@@ -201,13 +201,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         F.when(F.col("depth") > 0, above).alias("parent_conv_id"),
         F.sum(value).over(up).alias("saved"),
         F.first(lone_leaf).over(up).cast("bigint").alias("leaf"),
-    )
+    )
     placed = write_table(placed, f"{folder}/placed")
     grouped = placed.groupBy("prefix").agg(
         F.min("conv_id").alias("conv_id"), F.min("depth").alias("depth"), F.min("parent_conv_id").alias("parent_conv_id"),
         F.count("*").alias("n_convs"), F.sum("child").alias("n_children"), F.sum("leaf").alias("n_leaves"),
         F.sum("saved").alias("saved_tokens"),
-    )
+    )
     named = grouped.join(end_digests(placed.where("last")), "prefix", "left")
     return named.select(
         *tails.columns[:-1], F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")

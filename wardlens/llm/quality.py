@@ -29,7 +29,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 MEASURES = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_letters", "n_upper", "n_distinct_words", "n_end_marks",
-]
+]
 
 #: Rule name and the condition under which a text fails it.  The place in this list is the rule's bit: only append.
 RULES = [
