@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardlens.operators.charts import bar_series, line_series, pie_series
-from wardlens.plans import dashboard, finance, inpatient, outpatient, pharmacy, procedures, quality
+from wardlens.plans import dashboard, finance, inpatient, outpatient, patients, pharmacy, procedures, quality
 from wardlens.schemas import HOSPITAL_SCHEMAS
 from wardlens.sources.export import export_reports
 from wardlens.sources.tables import conform
@@ -160,7 +160,7 @@ def test_board_survives_a_missing_table_and_formats_counts(spark):
         "kpi_latest_outpatients": lambda: finance.kpi_latest_outpatients(empty),
         "kpi_inpatients": lambda: inpatient.kpi_inpatients(frame(spark, "inpatient_admissions", [])),
         "kpi_latest_surgeries": lambda: finance.kpi_latest_surgeries(empty),
-        "kpi_revenue_10k": lambda: finance.kpi_revenue_10k(empty),
+        "kpi_revenue_10k": lambda: finance.kpi_revenue_10k(empty, null_if_empty=True),
         "kpi_bed_occupancy": missing,
         "kpi_active_staff": lambda: dashboard.kpi_active_staff(frame(spark, "staff", [])),
         "kpi_medicines": lambda: pharmacy.kpi_medicines(frame(spark, "medicines", [])),
@@ -271,3 +271,12 @@ def test_readmission_window_is_inclusive_at_720_hours(spark):
     ])
     r = inpatient.readmission_30d(adm, dis, frame(spark, "departments", [{"id": 1, "dept_name": "内科"}])).first()
     assert (r.discharged_stays, r.readmitted, r.readmit_pct) == (2, 1, D("50.0"))
+
+
+def test_only_white_space_is_ignored_in_document_numbers(spark):
+    """The documents are made up; the second differs from the first by white space, the third by a zero-width character."""
+    documents = ["AB12", "ab\u3000 12", "ab\u200b12", "\u200b", "\u200b"]
+    rows = [(i, "x", None, d, None) for i, d in enumerate(documents)]
+    records = spark.createDataFrame(rows, "id long, name string, birth_date date, document_no string, phone string")
+    found = {r.patient_id: r.person_id for r in patients.patient_master_index(records).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}

@@ -37,6 +37,7 @@ CASES = [
     (quality.satisfaction_trend_job, quality.SATISFACTION_TREND_SQL),
     (finance.daily_operations_rollup_write_job, finance.DAILY_OPERATIONS_ROLLUP_SQL),
     (finance.department_revenue_monthly_job, finance.DEPARTMENT_REVENUE_MONTHLY_SQL),
+    (finance.department_performance_rollup_job, finance.DEPARTMENT_PERFORMANCE_ROLLUP_SQL),
     (dashboard.kpi_active_staff_job, dashboard.KPI_ACTIVE_STAFF_SQL),
     (charts.line_registration_trend_job, charts.LINE_REGISTRATION_TREND_SQL),
     (charts.bar_top_drugs_job, pharmacy.BAR_TOP_DRUGS_SQL),

@@ -20,6 +20,7 @@ from wardlens.plans.common import department_names
 from wardlens.plans.inpatient import admission_departments
 from wardlens.sources import Tables, work_dir
 from wardlens.sources.sinks import write_table
+from wardlens.vocabulary import DISCHARGE_DIED, SATISFACTION_KEYWORD
 
 SUM = DecimalType(24, 2)
 
@@ -151,6 +152,35 @@ def department_revenue_monthly(registrations: DataFrame, charges: DataFrame, adm
     )
 
 
+def department_performance_rollup(
+    revenue: DataFrame, discharges: DataFrame, admissions: DataFrame, metrics: DataFrame
+) -> DataFrame:
+    """Per department and month: revenue, discharges, mortality and patient satisfaction.
+
+    ``revenue`` is what ``department_revenue_monthly`` returns.  All facts are added up per department and month before
+    they meet.
+    """
+    month = ["department_id", "stat_month"]
+    left = discharges.distinct().join(admission_departments(admissions), "admission_id")
+    left = left.groupBy("department_id", month_start("discharged_at").alias("stat_month")).agg(
+        F.count("*").alias("discharges"), F.count_if(F.col("discharge_condition") == DISCHARGE_DIED).alias("deaths")
+    )
+    readings = one_per_id(metrics.select("id", "department_id", "metric_name", "metric_value", "stat_date"))
+    readings = readings.where(F.col("metric_name").contains(SATISFACTION_KEYWORD) & F.col("metric_value").isNotNull())
+    satisfied = readings.groupBy("department_id", month_start("stat_date").alias("stat_month")).agg(
+        exact_mean("metric_value", 2).alias("patient_satisfaction")
+    )
+    earned = revenue.select("department_id", F.col("rev_month").alias("stat_month"), "total")
+    known = [df.where("department_id IS NOT NULL") for df in (earned, left, satisfied)]
+    return known[0].join(known[1], month, "full").join(known[2], month, "full").select(
+        *month,
+        F.coalesce("total", F.lit(Decimal(0))).cast(DecimalType(25, 2)).alias("total_revenue"),
+        F.coalesce("discharges", F.lit(0)).cast("bigint").alias("discharges"),
+        percent("deaths", "discharges", 2).alias("mortality_rate"),
+        "patient_satisfaction",
+    )
+
+
 # Jobs over the tables under ``root``.
 
 def daily_operations_rollup_job(spark: SparkSession, root: str) -> DataFrame:
@@ -200,3 +230,37 @@ FROM o FULL JOIN i ON o.department_id = i.department_id AND o.rev_month = i.rev_
 def daily_operations_rollup_write_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the daily operations table, write it, and return the stored table."""
     return write_table(daily_operations_rollup_job(spark, root), work_dir(spark, "daily_operations"))
+
+
+def department_performance_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the department performance table, write it, and return the stored table."""
+    t = Tables(spark, root)
+    revenue = department_revenue_monthly_job(spark, root)
+    table = department_performance_rollup(revenue, t.discharges, t.inpatient_admissions, t.quality_metrics)
+    return write_table(table, work_dir(spark, "department_performance"))
+
+
+DEPARTMENT_PERFORMANCE_ROLLUP_SQL = f"""
+WITH revenue AS ({DEPARTMENT_REVENUE_MONTHLY_SQL}),
+stays AS (SELECT DISTINCT id, department_id FROM inpatient_admissions),
+departures AS (
+    SELECT s.department_id, date_trunc('month', d.discharged_at)::DATE AS stat_month, count(*) AS n,
+           count(*) FILTER (WHERE d.discharge_condition = '死亡') AS deaths
+    FROM (SELECT DISTINCT * FROM discharges) d JOIN stays s ON d.admission_id = s.id GROUP BY 1, 2
+),
+satisfied AS (
+    SELECT department_id, date_trunc('month', stat_date)::DATE AS stat_month, sum(metric_value * 100)::HUGEINT AS total, count(*) AS n
+    FROM (SELECT DISTINCT * FROM quality_metrics) WHERE metric_name LIKE '%满意度%' AND metric_value IS NOT NULL GROUP BY 1, 2
+),
+months AS (
+    SELECT department_id, rev_month AS stat_month FROM revenue UNION SELECT department_id, stat_month FROM departures
+    UNION SELECT department_id, stat_month FROM satisfied
+)
+SELECT m.department_id, m.stat_month, coalesce(r.total, 0)::DECIMAL(25,2) AS total_revenue, coalesce(d.n, 0) AS discharges,
+       (((2 * d.deaths * 10000 + d.n) // (2 * d.n)) / 100)::DECIMAL(18,2) AS mortality_rate,
+       (((2 * s.total + s.n) // (2 * s.n)) / 100)::DECIMAL(18,2) AS patient_satisfaction
+FROM months m LEFT JOIN revenue r ON m.department_id = r.department_id AND m.stat_month = r.rev_month
+LEFT JOIN departures d ON m.department_id = d.department_id AND m.stat_month = d.stat_month
+LEFT JOIN satisfied s ON m.department_id = s.department_id AND m.stat_month = s.stat_month
+WHERE m.department_id IS NOT NULL
+"""

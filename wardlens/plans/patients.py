@@ -16,7 +16,8 @@ def patient_master_index(patients: DataFrame) -> DataFrame:
     and phone all do; this carries over along chains of any length.  NULLs and blank document numbers agree with nothing.
     Each record is linked with the first one of its document or contact, so common values form no pairs.
     """
-    document = F.regexp_replace(F.lower("document_no"), r"(?U)[\s\p{Z}\p{C}]+", "")
+    document = F.regexp_replace(F.lower("document_no"), r"(?U)\s+", "")
+    visible = document.rlike(r"[^\p{Z}\p{C}]")
     contact = F.when(
         F.col("name").isNotNull() & F.col("birth_date").isNotNull() & F.col("phone").isNotNull(),
         F.struct("name", "birth_date", "phone"),
@@ -26,7 +27,7 @@ def patient_master_index(patients: DataFrame) -> DataFrame:
         keyed = patients.select("id", key.alias("key")).where("id IS NOT NULL AND key IS NOT NULL")
         return keyed.join(keyed.groupBy("key").agg(F.min("id").alias("first_id")), "key").select("id", "first_id")
 
-    linked = links(F.when(document != "", document)).unionByName(links(contact))
+    linked = links(F.when(visible, document)).unionByName(links(contact))
     found = connected_components(linked).withColumnRenamed("node", "id")
     person = F.coalesce("component", "id")
     records = patients.select("id").where("id IS NOT NULL").distinct().join(found, "id", "left")
@@ -42,7 +43,8 @@ def patient_master_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 PATIENT_MASTER_INDEX_SQL = r"""
 WITH RECURSIVE p AS (
-    SELECT DISTINCT id, nullif(regexp_replace(lower(document_no), '[\s\p{Z}\p{C}]+', '', 'g'), '') AS doc, name, birth_date, phone
+    SELECT DISTINCT id, CASE WHEN regexp_matches(document_no, '[^\s\p{Z}\p{C}]')
+           THEN regexp_replace(lower(document_no), '[\s\x0B\x{85}\p{Z}]+', '', 'g') END AS doc, name, birth_date, phone
     FROM patients WHERE id IS NOT NULL
 ),
 e AS (

@@ -25,6 +25,7 @@ STATUS_BREACH, STATUS_WARNING, STATUS_WATCH, STATUS_NORMAL = SEVERITY_ORDER
 
 # Substring that marks a satisfaction metric name.
 SATISFACTION_KEYWORD = "满意度"
+DISCHARGE_DIED = "死亡"
 
 # Expiry labels of a drug batch: near expiry, normal.
 NEAR_EXPIRY = "近效期"
