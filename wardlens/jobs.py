@@ -11,7 +11,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import analytics, audits, charts, dashboard, finance, inpatient, outpatient, patients, pharmacy, procedures, quality, reports
+from wardlens.plans import (
+    analytics,
+    audits,
+    charts,
+    dashboard,
+    finance,
+    inpatient,
+    outpatient,
+    patients,
+    periods,
+    pharmacy,
+    procedures,
+    quality,
+    reports,
+    stays,
+    supply,
+)
 from wardlens.streaming import alerts, billing, totals
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -20,6 +36,14 @@ JOBS: dict[str, Job] = reports.REPORT_JOBS | {
     "kpi_board": reports.kpi_board_job,
     "chart_series_all": reports.chart_series_all_job,
     "report_json_export": reports.report_json_export_job,
+    "dashboard_publish": reports.dashboard_publish_job,
+    "drug_stock_cover": supply.drug_stock_cover_job,
+    "prescription_cost_asof": supply.prescription_cost_asof_job,
+    "purchase_lot_usage": supply.purchase_lot_usage_job,
+    "bed_double_bookings": stays.bed_double_bookings_job,
+    "length_of_stay_survival": stays.length_of_stay_survival_job,
+    "distinct_patients_any_period": periods.distinct_patients_any_period_job,
+    "department_performance_rollup": finance.department_performance_rollup_job,
     "patient_master_index": patients.patient_master_index_job,
     "opd_reg": outpatient.opd_reg_job,
     "opd_bill": outpatient.opd_bill_job,

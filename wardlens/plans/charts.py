@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,35 @@ def report_keys(report_id: str, report: DataFrame) -> list:
     return order_keys(report, primary)
 
 
-def chart_series_all(reports: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> DataFrame:
+def report_points(report_id: str, numbered: DataFrame, combine: bool = False) -> DataFrame:
+    """Points of every chart of a report whose rows are numbered by ``pos``.
+
+    With ``combine``, rows of one label become one point with the sum of
+    their values, at the place of the first.
+    """
+    parts = []
+    bindings = [b for b in CHART_BINDINGS if b[0] == report_id]
+    for chart_no, (_, kind, label, value) in enumerate(bindings, start=1):
+        width = None if kind == "pie" else LABEL_WIDTH
+        points = numbered.select(
+            F.col("pos").cast("bigint").alias("pos"), label_text(label, width).alias("label"),
+            F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("value"),
+        )
+        if combine:
+            points = points.groupBy("label").agg(F.min("pos").alias("pos"), F.sum("value").alias("value"))
+            points = points.orderBy("pos").limit(BAR_POINTS) if kind == "bar" else points
+        elif kind == "bar":
+            points = points.where(F.col("pos") <= BAR_POINTS)
+        parts.append(
+            points.select(
+                F.lit(report_id).alias("report_id"), F.lit(chart_no).alias("chart"), F.lit(kind).alias("kind"),
+                F.lit(label).alias("label_field"), F.lit(value).alias("value_field"), "pos", "label", "value",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def chart_series_all(reports: Mapping[str, DataFrame | Callable[[], DataFrame]], combine: bool = False) -> DataFrame:
     """Points of every binding whose report is given, as one DataFrame.
 
     ``reports`` maps report ids to DataFrames or to functions building
@@ -105,26 +134,8 @@ def chart_series_all(reports: Mapping[str, DataFrame | Callable[[], DataFrame]])
     # Numbering writes each report once; the reports are independent, so
     # they are built and written side by side.
     with ThreadPoolExecutor(max_workers=min(8, max(1, len(ids)))) as pool:
-        numbered_all = dict(zip(ids, pool.map(numbered, ids)))
-    parts = []
-    for report_id in ids:
-        numbered = numbered_all[report_id]
-        bindings = [b for b in CHART_BINDINGS if b[0] == report_id]
-        for chart_no, (_, kind, label, value) in enumerate(bindings, start=1):
-            rows = numbered.where(F.col("pos") <= BAR_POINTS) if kind == "bar" else numbered
-            width = None if kind == "pie" else LABEL_WIDTH
-            parts.append(
-                rows.select(
-                    F.lit(report_id).alias("report_id"), F.lit(chart_no).alias("chart"), F.lit(kind).alias("kind"),
-                    F.lit(label).alias("label_field"), F.lit(value).alias("value_field"),
-                    F.col("pos").cast("bigint").alias("pos"), label_text(label, width).alias("label"),
-                    F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("value"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        numbered_all = pool.map(numbered, ids)
+        return reduce(DataFrame.unionByName, [report_points(i, n, combine) for i, n in zip(ids, numbered_all)])
 
 
 # Chart jobs over the tables under ``root``.

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import charts, dashboard, finance, inpatient, outpatient, pharmacy, procedures, quality
+from wardlens.plans import charts, dashboard, finance, inpatient, outpatient, pharmacy, procedures, publish, quality
 from wardlens.sources import Tables, work_dir
 from wardlens.sources.export import export_reports
 
@@ -72,6 +72,11 @@ def report_json_export_job(spark: SparkSession, root: str) -> DataFrame:
     return export_reports(spark, report_builders(Tables(spark, root)), work_dir(spark, "report_json_export"))
 
 
+def dashboard_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return publish.dashboard_publish(spark, report_builders(t), card_builders(t), work_dir(spark, "dashboard"))
+
+
 REPORT_JOBS = {
     name: partial(report_job, name)
     for name in ("opd_diag", "inp_bed", "drug_stock", "drug_cons", "equip_stat", "fin_daily", "fin_perf", "fin_ins")
