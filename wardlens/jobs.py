@@ -15,6 +15,7 @@ from wardlens.plans import (
     analytics,
     audits,
     charts,
+    courses,
     dashboard,
     finance,
     inpatient,
@@ -24,6 +25,7 @@ from wardlens.plans import (
     pharmacy,
     procedures,
     quality,
+    release,
     reports,
     stays,
     supply,
@@ -44,6 +46,10 @@ JOBS: dict[str, Job] = reports.REPORT_JOBS | {
     "length_of_stay_survival": stays.length_of_stay_survival_job,
     "distinct_patients_any_period": periods.distinct_patients_any_period_job,
     "department_performance_rollup": finance.department_performance_rollup_job,
+    "care_episodes": courses.care_episodes_job,
+    "repeat_examinations": courses.repeat_examinations_job,
+    "department_pathways": courses.department_pathways_job,
+    "research_release": release.research_release_job,
     "patient_master_index": patients.patient_master_index_job,
     "opd_reg": outpatient.opd_reg_job,
     "opd_bill": outpatient.opd_bill_job,
