@@ -30,7 +30,7 @@ from wardlens.plans import (
     stays,
     supply,
 )
-from wardlens.streaming import alerts, billing, totals
+from wardlens.streaming import alerts, billing, silent, totals, unbilled
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -105,4 +105,6 @@ JOBS: dict[str, Job] = reports.REPORT_JOBS | {
     "stream_registration_counts": totals.stream_registration_counts_job,
     "stream_inpatient_charges": totals.stream_inpatient_charges_job,
     "stream_quality_alerts": alerts.stream_quality_alerts_job,
+    "stream_unbilled_registrations": unbilled.stream_unbilled_registrations_job,
+    "stream_silent_stays": silent.stream_silent_stays_job,
 }
