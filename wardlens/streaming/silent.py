@@ -3,6 +3,9 @@
 Admissions, charge lines and discharges are three streams.  The state of a stay holds its signs of life that are not yet
 settled: the admission and each later charge.  A sign is settled once all three streams have been read past the end of the
 allowed silence after it, so each gap alerts once, however the rows arrive.  The state of a stay goes when it has ended.
+
+Stays are dealt into ``GROUPS`` groups by a hash of their id.  A group keeps its stays in one state and handles them together,
+since a call and a state per stay would cost far more than the comparison of its few times.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,40 +24,46 @@ from wardlens.streaming.common import move_clock, read_change_stream, run_availa
 
 TIMES = {"inpatient_admissions": "admitted_at", "inpatient_billing": "charged_at", "discharges": "discharged_at"}
 HOUR = 3_600_000_000
+#: A stored state is only found again under the same number.
+GROUPS = 4096
+#: Stands for an unknown time or department.
+NONE = 2**63 - 1
+STAY = ["admission_id", "admitted", "department", "ended"]
+SIGN = ["admission_id", "sign"]
 
 
 def _watch(silence: int) -> Callable:
-    """The step of one stay; all times are microseconds, and 0 stands for an unknown one."""
+    """The step of one group of stays; all times are microseconds."""
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        admitted, department, end, waiting = state.get if state.exists else (0, "", 0, [])
-        signs = set(waiting)
+        kept = state.get if state.exists else [[]] * 6
+        stays = pd.DataFrame(dict(zip(STAY, kept[:4], strict=True)), dtype="int64")
+        signs = pd.DataFrame(dict(zip(SIGN, kept[4:], strict=True)), dtype="int64")
         if not state.hasTimedOut:
-            for frame in frames:
-                for table, at, where in zip(frame["source"], frame["micros"].tolist(), frame["department"], strict=True):
-                    if table == "discharges":
-                        end = min(end or at, at)
-                        continue
-                    signs.add(at)
-                    if table == "inpatient_admissions":
-                        admitted, department = at, where
+            rows = pd.concat(frames)
+            stays = pd.concat([stays, rows[STAY]]).groupby("admission_id", as_index=False).min()
+            signs = pd.concat([signs, rows.loc[rows["sign"] < NONE, SIGN]]).drop_duplicates().sort_values(SIGN)
         read = state.getCurrentWatermarkMs() * 1000
-        order = sorted(signs)
-        settled = [s for s in order if s + silence < read]
-        silent = [
-            s for s, after in zip(settled, [*order[1:], None])
-            if admitted and s >= admitted and not 0 < end <= s + silence and (after is None or after > s + silence)
-        ]
-        waiting = order[len(settled):]
-        if waiting or (admitted and not end) or end >= read:
-            state.update((admitted, department, end, waiting))
-            due = [s + silence for s in waiting[:1]] + [end] * (end >= read)
-            if due:
-                state.setTimeoutTimestamp(min(due) // 1000 + 1)
+        ids, admitted, department, ended = (stays[c].to_numpy() for c in STAY)
+        stay, sign = np.searchsorted(ids, signs["admission_id"]), signs["sign"].to_numpy()
+        due = sign + silence
+        settled = due < read
+        followed = np.append((stay[1:] == stay[:-1]) & (sign[1:] <= due[:-1]), False)[: len(sign)]
+        silent = settled & ~followed & (admitted[stay] <= sign) & (ended[stay] > due)
+
+        ends_later = (ended >= read) & (ended < NONE)
+        needed = ends_later | ((admitted < NONE) & (ended == NONE))
+        needed[stay[~settled]] = True
+        if needed.any():
+            state.update(tuple(c.tolist() for c in (*stays[needed].to_numpy().T, *signs[~settled].to_numpy().T)))
+            timers = np.append(due[~settled], ended[ends_later])
+            if len(timers):
+                state.setTimeoutTimestamp(int(timers.min()) // 1000 + 1)
         elif state.exists:
             state.remove()
-        if silent:
-            yield pd.DataFrame({"admission_id": key[0], "micros": silent, "department": department})
+        if silent.any():
+            of = stay[silent]
+            yield pd.DataFrame({"admission_id": ids[of], "micros": sign[silent], "department": department[of]})
 
     return step
 
@@ -65,21 +75,28 @@ def silent_stays(streams: dict[str, DataFrame], clock: str, hours: int = 48) ->
         first = table == "inpatient_admissions"
         rows = streams[table].select(
             F.col("id" if first else "admission_id").alias("admission_id"), utc(F.col(time)).alias("at"),
-            (F.col("department_id").cast("string") if first else F.lit(None).cast("string")).alias("department"),
+            (F.col("department_id") if first else F.lit(None)).cast("long").alias("department"),
         )
-        rows = watched(rows, "at", "admission_id", clock).withColumn("source", F.lit(table))
+        micros = F.unix_micros("at")
+        rows = rows.withColumns({
+            "admitted": micros if first else F.lit(None).cast("long"),
+            "ended": micros if table == "discharges" else F.lit(None).cast("long"),
+            "sign": F.lit(None).cast("long") if table == "discharges" else micros,
+        })
+        rows = watched(rows, "at", "admission_id", clock)
         events = rows if events is None else events.unionByName(rows)
+    # Rows of the clock have no times but ``at``, so they add nothing to a stay.
     known = events.where("admission_id IS NOT NULL").select(
-        "admission_id", "at", "source", F.unix_micros("at").alias("micros"), F.coalesce("department", F.lit("")).alias("department")
+        F.pmod(F.hash("admission_id"), F.lit(GROUPS)).alias("stays"), "at", "admission_id",
+        *[F.coalesce(c, F.lit(NONE)).alias(c) for c in ("admitted", "department", "ended", "sign")],
     )
-    # Rows of the clock meet under the key 0 and look like a stay without an end; only the time matters in them.
-    alerts = known.groupBy("admission_id").applyInPandasWithState(
-        _watch(hours * HOUR), "admission_id long, micros long, department string",
-        "admitted long, department string, end long, waiting array<long>", "append", GroupStateTimeout.EventTimeTimeout,
+    alerts = known.groupBy("stays").applyInPandasWithState(
+        _watch(hours * HOUR), "admission_id long, micros long, department long",
+        ", ".join(f"{c} array<long>" for c in (*STAY, "waiting_id", "waiting")), "append", GroupStateTimeout.EventTimeTimeout,
     )
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     since = epoch + F.make_dt_interval(secs=(F.col("micros") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
-    return alerts.select("admission_id", since.alias("silent_since"), F.nullif("department", F.lit("")).cast("long").alias("department_id"))
+    return alerts.select("admission_id", since.alias("silent_since"), F.nullif("department", F.lit(NONE)).alias("department_id"))
 
 
 def start_silent_stays(
